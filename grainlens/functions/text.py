@@ -51,11 +51,10 @@ def title_runs(c: Column) -> Column:
 
 
 def scrub_label(c: Column) -> Column:
-    """Delete non-printable characters (tabs, no-break spaces), collapse space runs, trim.
-
-    Blank results become null.
+    """Delete non-printable characters (controls, tabs, no-break and other non-ASCII spaces),
+    collapse runs of spaces, trim; blank results become null.
     """
-    no_np = F.regexp_replace(c, r"[^\x20-\x7E\p{L}\p{N}\p{P}\p{S}]| ", "")
+    no_np = F.regexp_replace(c, r"[\p{Cc}\p{Cf}\p{Co}\p{Cn}\p{Zl}\p{Zp}]|[\p{Zs}&&[^ ]]", "")
     collapsed = F.regexp_replace(no_np, r" {2,}", " ")
-    t = F.regexp_replace(collapsed, r"^ +| +$", "")
+    t = F.btrim(collapsed, F.lit(" "))
     return F.when(F.length(t) > 0, t)

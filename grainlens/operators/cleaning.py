@@ -366,7 +366,7 @@ def clean_allocation(allocation_records: DataFrame, lookup: DataFrame) -> DataFr
         F.col("source").alias("primary_source"),
         "data_status",
         _flag(alloc <= 0, off < 0).alias("is_suspicious"),
-    ).where(F.col("date").isNotNull())
+    )
 
 
 def clean_msp(msp_records: DataFrame) -> DataFrame:
@@ -379,3 +379,145 @@ def clean_msp(msp_records: DataFrame) -> DataFrame:
         "data_status",
         F.lit(False).alias("is_suspicious"),
     )
+
+
+# ---------------------------------------------------------------- price export
+
+def clean_price_export(lines: DataFrame, low: float = 10.0, high: float = 150.0) -> DataFrame:
+    """Daily mean price per kg and total arrivals per market from CSV export lines.
+
+    Dates are day-first; numeric cells give their first number; lines with a
+    price per kg (modal / 100) outside [low, high] are dropped. Commodity is ignored.
+    """
+    from grainlens.functions.dates import parse_export_date
+    from grainlens.functions.numbers import first_number
+
+    typed = lines.select(
+        parse_export_date(F.col("arrival_date")).alias("date"),
+        title_runs(trim_ws(F.col("state"))).alias("state"),
+        title_runs(trim_ws(F.col("district"))).alias("district"),
+        title_runs(trim_ws(F.col("market"))).alias("market"),
+        (first_number(F.col("modal_price")) / 100).alias("price_per_kg"),
+        first_number(F.col("arrivals_tonnes")).alias("arrivals_tonnes"),
+    ).where(F.col("date").isNotNull() & F.col("price_per_kg").between(low, high))
+    return typed.groupBy("date", "state", "district", "market").agg(
+        F.avg("price_per_kg").alias("price_per_kg"),
+        F.coalesce(F.sum("arrivals_tonnes"), F.lit(0.0)).alias("arrivals_tonnes"),
+    )
+
+
+# ---------------------------------------------------------------- production workbook
+
+FINANCIAL_YEARS = ["2021-22", "2022-23", "2023-24", "2024-25", "2025-26"]
+ADVANCE_ESTIMATE_YEAR = "2025-26"
+LAKH = 100_000.0
+
+
+def _sheet_number(c: Column) -> Column:
+    """Cell text to double with commas dropped; anything unparseable is 0."""
+    from grainlens.functions.numbers import nan_to_null
+
+    return F.coalesce(nan_to_null(F.regexp_replace(c, ",", "").try_cast("double")), F.lit(0.0))
+
+
+def clean_production_sheet(rows: DataFrame, header_rows: int = 7) -> DataFrame:
+    """Production table from workbook rows: fill merged labels, unpivot five years, convert lakh units.
+
+    Rows with ``row_no >= header_rows`` are data. Crop and state carry down within
+    a file (one file is one workbook, so the fill window is workbook-sized).
+    A data row left without a state raises an error.
+    """
+    from grainlens.functions.text import scrub_label
+    from grainlens.operators.panel import fill_down
+
+    data = rows.where(F.col("row_no") >= header_rows).select(
+        "file", "row_no", "cells",
+        scrub_label(F.get(F.col("cells"), 0)).alias("crop"),
+        scrub_label(F.get(F.col("cells"), 1)).alias("state"),
+        scrub_label(F.get(F.col("cells"), 2)).alias("season"),
+    )
+    data = fill_down(data, ["crop", "state"], "file", "row_no")
+    keep = (
+        F.col("season").isNotNull()
+        & (F.lower(F.col("season")) != "total")
+        & F.coalesce(F.lower(F.col("state")) != "all india", F.lit(True))
+    )
+    data = data.where(keep).withColumn(
+        "state",
+        F.when(F.col("state").isNull(), F.raise_error(F.lit("production sheet data row without a state"))).otherwise(F.col("state")),
+    )
+    years = F.array(*[
+        F.struct(
+            F.lit(fy).alias("financial_year"),
+            _sheet_number(F.get(F.col("cells"), 3 + i)).alias("area"),
+            _sheet_number(F.get(F.col("cells"), 8 + i)).alias("production"),
+            _sheet_number(F.get(F.col("cells"), 13 + i)).alias("yield_kg_ha"),
+        )
+        for i, fy in enumerate(FINANCIAL_YEARS)
+    ])
+    long = data.select(
+        title_runs(F.col("state")).alias("state"),
+        F.coalesce(title_runs(F.col("crop")), F.lit("Rice")).alias("crop"),
+        title_runs(F.col("season")).alias("season"),
+        F.inline(years),
+    )
+    area, prod = F.col("area") * LAKH, F.col("production") * LAKH
+    return long.select(
+        "state", "crop", "season", "financial_year",
+        area.alias("area_ha"),
+        prod.alias("production_mt"),
+        "yield_kg_ha",
+        F.when(F.col("financial_year") == ADVANCE_ESTIMATE_YEAR, "Advance_Estimate").otherwise("Final").alias("data_status"),
+        _flag((area <= 0) & (prod > 0), area < 0, prod < 0).alias("is_suspicious"),
+    )
+
+
+# ---------------------------------------------------------------- geocoding
+
+def geocode_locations(locations: DataFrame, location_cache: DataFrame, geocoder_responses: DataFrame) -> DataFrame:
+    """Resolve (state, district) pairs from the cache, else from the latest geocoder reply.
+
+    A cache row with status Success or Not_Found is a hit (earliest ``cached_at``
+    wins). Misses take the first home-country candidate of the pair's latest
+    reply (Success), else Not_Found with null coordinates; their source is geocoder.
+    """
+    loc = locations.select("state", "district").distinct().withColumns(
+        {"_sk": fold_key(F.col("state")), "_dk": fold_key(F.col("district"))}
+    )
+    cache = location_cache.where(F.col("geocoding_status").isin("Success", "Not_Found")).select(
+        fold_key(F.col("state")).alias("_sk"), fold_key(F.col("district")).alias("_dk"),
+        "cached_at", "latitude", "longitude", "geocoding_name", "geocoding_status",
+    ).groupBy("_sk", "_dk").agg(
+        F.min_by(F.struct("latitude", "longitude", "geocoding_name", "geocoding_status"), F.col("cached_at")).alias("_c")
+    )
+    home = F.get(F.filter(F.col("results"), lambda c: (c["country_code"] == "IN") | (c["country"] == "India")), 0)
+    replies = geocoder_responses.select(
+        fold_key(F.col("state")).alias("_sk"), fold_key(F.col("district")).alias("_dk"),
+        "requested_at", "response_id", home.alias("_home"),
+    ).groupBy("_sk", "_dk").agg(
+        F.max_by(F.col("_home"), F.struct("requested_at", "response_id")).alias("_g")
+    )
+    j = loc.join(broadcast_if_small(cache), ["_sk", "_dk"], "left").join(broadcast_if_small(replies), ["_sk", "_dk"], "left")
+    hit = F.col("_c").isNotNull()
+    found = F.col("_g").isNotNull()
+    return j.select(
+        "state", "district",
+        F.when(hit, F.col("_c.latitude")).when(found, F.col("_g.latitude")).alias("latitude"),
+        F.when(hit, F.col("_c.longitude")).when(found, F.col("_g.longitude")).alias("longitude"),
+        F.when(hit, F.col("_c.geocoding_name")).when(found, F.col("_g.name")).alias("geocoding_name"),
+        F.when(hit, F.col("_c.geocoding_status")).when(found, "Success").otherwise("Not_Found").alias("geocoding_status"),
+        F.when(hit, "cache").otherwise("geocoder").alias("source"),
+    )
+
+
+def geocode_audit(location_cache: DataFrame) -> DataFrame:
+    """Counts of cached locations, those with a Success row and those only Not_Found."""
+    per_loc = location_cache.groupBy(fold_key(F.col("state")), fold_key(F.col("district"))).agg(
+        F.bool_or(F.col("geocoding_status") == "Success").alias("_s"),
+        F.bool_or(F.col("geocoding_status") == "Not_Found").alias("_n"),
+    )
+    return per_loc.agg(
+        F.count(F.lit(1)).alias("cached"),
+        F.count_if(F.col("_s")).alias("success"),
+        F.count_if(F.col("_n") & ~F.col("_s")).alias("not_found"),
+    )
