@@ -2,11 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from grainlens.operators import cleaning
+from grainlens.session import new_scratch
 from grainlens.sources.tables import Tables
 
+_STAGES: dict[tuple[str, str, str], str] = {}
+
+
+def stage(spark: SparkSession, folder: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Write a pipeline stage once per session and input folder, then read it back.
+
+    The stage is a Parquet table in the shared scratch folder, so later queries
+    read it with column pruning and filter pushdown, its lineage is cut, and a
+    lost executor never forces the upstream cleaning to run again.
+    """
+    key = (spark.sparkContext.applicationId, folder, name)
+    path = _STAGES.get(key)
+    if path is None:
+        path = new_scratch(spark, f"stage-{name}")
+        build().write.mode("overwrite").parquet(path)
+        _STAGES[key] = path
+    return spark.read.parquet(path)
+
+
+def forget_stages() -> None:
+    """Drop the memo of written stages (the files stay until the scratch folder is cleared)."""
+    _STAGES.clear()
+
 
 def lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Folded state name or alias -> canonical state."""
@@ -24,11 +50,11 @@ def market_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def market(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned, deduplicated rice market table."""
-    return cleaning.clean_market(market_candidates(spark, folder))
+    """The cleaned, deduplicated rice market table (a written stage)."""
+    return stage(spark, folder, "market", lambda: cleaning.clean_market(market_candidates(spark, folder)))
 
 
 def weather(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned weather table (with the ``values_defaulted`` flag)."""
+    """The cleaned weather table with the ``values_defaulted`` flag (a written stage)."""
     t = Tables(spark, folder)
-    return cleaning.clean_weather(t.weather_payloads, t.fetch_log)
+    return stage(spark, folder, "weather", lambda: cleaning.clean_weather(t.weather_payloads, t.fetch_log))

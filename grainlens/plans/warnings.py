@@ -42,9 +42,11 @@ def warnings_with_inputs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classify_warnings(spark: SparkSession, folder: str) -> DataFrame:
-    """HIGH RISK, WARNING or NORMAL per market row, with reasons."""
-    rows = _stand_in_forecasts(warning_inputs(spark, folder))
-    return alerts.classify_warnings(rows, thresholds_from(rows))
+    """HIGH RISK, WARNING or NORMAL per market row, with reasons (a written stage)."""
+    def build():
+        rows = _stand_in_forecasts(warning_inputs(spark, folder))
+        return alerts.classify_warnings(rows, thresholds_from(rows))
+    return common.stage(spark, folder, "warnings", build)
 
 
 def warning_metrics(spark: SparkSession, folder: str) -> DataFrame:
