@@ -112,7 +112,7 @@ def _lenient_scope(spark: SparkSession, folder: str) -> DataFrame:
     return scope.scope_rows(flagged, locs).withColumn("matched_level", scope.matched_level())
 
 
-def market_overview(spark: SparkSession, folder: str) -> DataFrame:
+def current_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Per request: mean live price in the lenient scope, else the state's historical mean; method and status."""
     rows = _lenient_scope(spark, folder)
     live = _live_canonical(spark, folder).select(
@@ -133,7 +133,21 @@ def market_overview(spark: SparkSession, folder: str) -> DataFrame:
         F.when(is_live, F.col("_live")).otherwise(F.col("_hist")).alias("current_price"),
         F.when(is_live, "live").otherwise("historical").alias("price_method"),
         F.when(is_live, "LIVE").otherwise("HISTORICAL").alias("source_status"),
-        *[F.lit(None).cast("double").alias(f"forecast_{h}d") for h in HORIZON_STEPS],
+    )
+
+
+def market_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Per request: current price (live, else historical), method, source status and boosted forecasts
+    of the request's re-anchored feature vector.
+    """
+    from grainlens.plans.models import location_forecast
+
+    fc = location_forecast(spark, folder).drop("anchor_price")
+    out = current_prices(spark, folder).join(fc, "request_id", "left")
+    return out.select(
+        "request_id", "matched_level", "current_price", "price_method", "source_status",
+        *[(F.col(f"forecast_{h}d") if f"forecast_{h}d" in fc.columns else F.lit(None).cast("double")).alias(f"forecast_{h}d")
+          for h in HORIZON_STEPS],
     )
 
 

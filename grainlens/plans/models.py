@@ -154,7 +154,7 @@ def location_forecast(spark: SparkSession, folder: str) -> DataFrame:
     price-unit features scale by new / old, min and max become 0.95x and 1.05x
     the anchor, and coordinates move to the state centre when it is known.
     """
-    from grainlens.plans.lookups import _lenient_scope, market_overview
+    from grainlens.plans.lookups import _lenient_scope, current_prices
     from grainlens.sources.tables import Tables
 
     path, _ = trained(spark, folder)
@@ -168,7 +168,7 @@ def location_forecast(spark: SparkSession, folder: str) -> DataFrame:
     vec = j.join(latest, "request_id").where(F.col("date") == F.col("as_of")).groupBy("request_id").agg(
         *[F.avg(c).alias(c) for c in numeric]
     )
-    ov = market_overview(spark, folder).select("request_id", F.col("current_price").alias("_anchor"))
+    ov = current_prices(spark, folder).select("request_id", F.col("current_price").alias("_anchor"))
     reqs = scope.requests_from_locations(common.market(spark, folder).select("state", "district", "market"))
     centres = Tables(spark, folder).state_profile.select(F.col("state").alias("_rs"), "centre_latitude", "centre_longitude")
     v = vec.join(ov, "request_id").join(reqs.select("request_id", F.col("state").alias("_rs")), "request_id").join(centres, "_rs", "left")

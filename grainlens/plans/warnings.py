@@ -67,6 +67,13 @@ def arima_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return fc.arima_forecast(m, 30, fit_rows=F.col("split") == "train")
 
 
+def arima_111_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """ARIMA(1,1,1) per series on training prices by conditional sum of squares, 30 steps with 95% bounds."""
+    from grainlens.operators.features import chronological_split
+    m = chronological_split(common.market(spark, folder))
+    return fc.arima111_forecast(m, 30, fit_rows=F.col("split") == "train")
+
+
 def arima_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """ARIMA fitted on each series' first 70% of rows; later rows share the step-h forecast."""
     return fc.arima_holdout(common.market(spark, folder))
