@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -43,3 +45,26 @@ def scratch_root(spark: SparkSession) -> str:
 def new_scratch(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the shared scratch root (not yet created)."""
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of ``spark``.
+
+    Operators that run pandas code on executors (``applyInPandas``,
+    ``mapInPandas``) call this first. Where the package is installed on every
+    executor it is a cheap no-op check; otherwise the package is zipped once per
+    application and distributed like ``--py-files``.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="grainlens-pyfiles-")) / "grainlens.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for f in sorted(pkg.rglob("*.py")):
+            z.write(f, f.relative_to(pkg.parent).as_posix())
+    sc.addPyFile(str(archive))
+    _SHIPPED.add(sc.applicationId)

@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import ArrayType, IntegerType, MapType, StringType, StructField, StructType
 
+from grainlens.session import ship_package
+
 # Header spellings that name the location keys.
 GEO_HEADER_ALIASES = {
     "state_name": "state", "state_title": "state",
@@ -106,4 +108,5 @@ def read_workbook_rows(spark: SparkSession, path: str, sheet: str = "Data") -> D
                 rows.extend(_sheet_cells(p, content, sheet))
             yield pd.DataFrame(rows, columns=["file", "row_no", "cells"])
 
+    ship_package(spark)
     return files.mapInPandas(parse, SHEET_ROWS)
