@@ -16,7 +16,7 @@ from grainlens.plans import common
 from grainlens.plans.ingest import resolve_coordinates
 from grainlens.plans.warnings import classify_warnings
 from grainlens.sources.tables import Tables
-from grainlens.streaming.sync import latest_snapshot, sync_live as run_sync_live
+from grainlens.streaming.sync import LIVE_COLUMNS, latest_snapshot, normalize_live, sync_live as run_sync_live
 
 HORIZON_STEPS = (7, 15, 30)
 
@@ -57,6 +57,18 @@ def live_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return latest_snapshot(t.mandi_records, t.fetch_log)
 
 
+def normalize_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of a valid market fetch in live-snapshot form, defaults applied.
+
+    This is the normalisation each refresh applies to one fetch, run over all
+    landed fetches at once; duplicates across fetches are kept.
+    """
+    t = Tables(spark, folder)
+    valid = common.verdicts(spark, folder).where(F.col("valid") & (F.lower(F.col("feed")) == "market"))
+    recs = t.mandi_records.join(broadcast_if_small(valid.select("fetch_id", "fetched_at")), "fetch_id")
+    return normalize_live(recs).select(*LIVE_COLUMNS)
+
+
 def _live_canonical(spark: SparkSession, folder: str) -> DataFrame:
     live = live_snapshot(spark, folder).withColumnRenamed("state", "raw_state")
     return cleaning.canonicalize_state(live, "raw_state", common.lookup(spark, folder), "state")
