@@ -25,5 +25,14 @@ def first_number(c: Column) -> Column:
 
 
 def round_even(c: Column, scale: int = 2) -> Column:
-    """Round half to even (banker's rounding), matching NumPy and DuckDB ``round_even``."""
-    return F.bround(c, scale)
+    """Round half to even (banker's rounding), matching NumPy and DuckDB ``round_even``.
+
+    Like NumPy, the value is scaled by ``10**scale`` in double arithmetic, rounded to
+    an integer half-to-even and scaled back. ``bround(c, scale)`` alone would decide
+    ties on the shortest decimal form of the double (4356.315 -> 4356.32), while
+    the stored binary value is below the tie (4356.31).
+    """
+    if scale <= 0:
+        return F.bround(c, scale)
+    factor = float(10 ** scale)
+    return F.bround(c * factor, 0) / factor

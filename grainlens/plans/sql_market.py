@@ -280,19 +280,26 @@ select date, state, district, market, price_rs_per_qtl as current_price, forecas
     case when hi then 'HIGH RISK' when warn then 'WARNING' else 'NORMAL' end as warning_level
 from lvl"""
 
-PRICE_PRESSURE_SQL = CLEAN_MARKET_CTE.rstrip() + "," + _RETURNS + "," + _WARN_INPUTS + "," + _CLASSIFIED + """,
+_PRESSURE = """
 per_state as (
     select state, avg(forecast_7d) as forecast_7d, avg(forecast_15d) as forecast_15d, avg(forecast_30d) as forecast_30d,
         coalesce(avg(chg), 0) as c, coalesce(avg(z), 0) as zz,
         coalesce(avg(case when hi then 5.0 when warn then 2.0 else 0.0 end), 0) as w
     from lvl group by state
-)
-select state, round_even(0.5 * greatest(c, 0) + 1.5 * greatest(zz, 0) + 2 * w, 2) as price_pressure_score,
-    forecast_7d, forecast_15d, forecast_30d,
-    case when w >= 3.5 then 'HIGH RISK' when w >= 1 then 'WARNING' else 'NORMAL' end as warning_level,
-    15000.0 as stock_available_mt,
-    round_even(round_even(0.5 * greatest(c, 0) + 1.5 * greatest(zz, 0) + 2 * w, 2) * 2500, 0) as estimated_need_mt
-from per_state"""
+),
+pressure as (
+    select state, round_even(0.5 * greatest(c, 0) + 1.5 * greatest(zz, 0) + 2 * w, 2) as price_pressure_score,
+        forecast_7d, forecast_15d, forecast_30d,
+        case when w >= 3.5 then 'HIGH RISK' when w >= 1 then 'WARNING' else 'NORMAL' end as warning_level,
+        15000.0 as stock_available_mt,
+        round_even(round_even(0.5 * greatest(c, 0) + 1.5 * greatest(zz, 0) + 2 * w, 2) * 2500, 0) as estimated_need_mt
+    from per_state
+)"""
+
+# WITH prefix ending in ``lvl`` (every market row with its warning level) and ``pressure`` (one row per state).
+PRESSURE_CTE = CLEAN_MARKET_CTE.rstrip() + "," + _RETURNS + "," + _WARN_INPUTS + "," + _CLASSIFIED + "," + _PRESSURE
+
+PRICE_PRESSURE_SQL = PRESSURE_CTE + "\nselect * from pressure"
 
 VALIDATE_PAYLOADS_SQL = """
 select f.fetch_id, f.feed,

@@ -2,7 +2,7 @@
 
 import pytest
 
-from grainlens.plans import ingest, panel, reserve, series, sql_market as q, warnings
+from grainlens.plans import ingest, panel, reserve, series, sql_market as q, sql_reserve as r, warnings
 from tests.oracle import assert_same_rows
 
 CASES = {
@@ -24,6 +24,15 @@ CASES = {
     "warning_thresholds": (warnings.warning_thresholds, q.WARNING_THRESHOLDS_SQL),
     "price_pressure": (reserve.price_pressure, q.PRICE_PRESSURE_SQL),
     "validate_payloads": (ingest.validate_payloads, q.VALIDATE_PAYLOADS_SQL),
+    "priority_ranking": (reserve.priority_ranking, r.PRIORITY_RANKING_SQL),
+    "allocate_reserve": (reserve.allocate_reserve, r.ALLOCATE_RESERVE_SQL),
+    "compare_scenarios": (reserve.compare_scenarios, r.COMPARE_SCENARIOS_SQL),
+    "sensitivity": (reserve.sensitivity, r.SENSITIVITY_SQL),
+    "shock_trajectories": (reserve.shock_trajectories, r.SHOCK_TRAJECTORIES_SQL),
+    "release_range": (reserve.release_range, r.RELEASE_RANGE_SQL),
+    "mitigated_prices": (reserve.mitigated_prices, r.MITIGATED_PRICES_SQL),
+    "split_release": (reserve.split_release, r.SPLIT_RELEASE_SQL),
+    "stress_test": (reserve.stress_test, r.STRESS_TEST_SQL),
 }
 
 
