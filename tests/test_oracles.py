@@ -2,7 +2,7 @@
 
 import pytest
 
-from grainlens.plans import ingest, panel, reserve, series, sql_market as q, sql_reserve as r, warnings
+from grainlens.plans import ingest, panel, reserve, series, sql_feeds as fd, sql_market as q, sql_reserve as r, warnings
 from tests.oracle import assert_same_rows
 
 CASES = {
@@ -33,6 +33,16 @@ CASES = {
     "mitigated_prices": (reserve.mitigated_prices, r.MITIGATED_PRICES_SQL),
     "split_release": (reserve.split_release, r.SPLIT_RELEASE_SQL),
     "stress_test": (reserve.stress_test, r.STRESS_TEST_SQL),
+    "clean_stock": (ingest.clean_stock, fd.CLEAN_STOCK_SQL),
+    "clean_allocation": (ingest.clean_allocation, fd.CLEAN_ALLOCATION_SQL),
+    "clean_procurement": (ingest.clean_procurement, fd.CLEAN_PROCUREMENT_SQL),
+    "clean_msp": (ingest.clean_msp, fd.CLEAN_MSP_SQL),
+    "join_support_price": (panel.join_support_price, fd.JOIN_SUPPORT_PRICE_SQL),
+    "join_procurement": (panel.join_procurement, fd.JOIN_PROCUREMENT_SQL),
+    "join_monthly_stock": (panel.join_monthly_stock, fd.JOIN_MONTHLY_STOCK_SQL),
+    "geocode_audit": (ingest.geocode_audit, fd.GEOCODE_AUDIT_SQL),
+    "warning_metrics": (warnings.warning_metrics, fd.WARNING_METRICS_SQL),
+    "forecast_metrics": (warnings.forecast_metrics, fd.FORECAST_METRICS_SQL),
 }
 
 
