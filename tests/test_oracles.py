@@ -2,7 +2,7 @@
 
 import pytest
 
-from grainlens.plans import ingest, panel, reserve, series, sql_feeds as fd, sql_market as q, sql_reserve as r, warnings
+from grainlens.plans import ingest, panel, reserve, series, sql_feeds as fd, sql_market as q, sql_panel as pl, sql_reserve as r, warnings
 from tests.oracle import assert_same_rows
 
 CASES = {
@@ -43,6 +43,14 @@ CASES = {
     "geocode_audit": (ingest.geocode_audit, fd.GEOCODE_AUDIT_SQL),
     "warning_metrics": (warnings.warning_metrics, fd.WARNING_METRICS_SQL),
     "forecast_metrics": (warnings.forecast_metrics, fd.FORECAST_METRICS_SQL),
+    "clean_weather_job": (ingest.clean_weather_job, pl.CLEAN_WEATHER_SQL),
+    "resolve_coordinates": (ingest.resolve_coordinates, pl.RESOLVE_COORDINATES_SQL),
+    "market_panel": (panel.market_panel, pl.MARKET_PANEL_SQL),
+    "state_weather": (panel.state_weather, pl.STATE_WEATHER_SQL),
+    "state_panel": (panel.state_panel, pl.STATE_PANEL_SQL),
+    "rainfall_totals": (panel.rainfall_totals, pl.RAINFALL_TOTALS_SQL),
+    "weather_means": (panel.weather_means, pl.WEATHER_MEANS_SQL),
+    "rainfall_deviation": (panel.rainfall_deviation, pl.RAINFALL_DEVIATION_SQL),
 }
 
 
