@@ -2,7 +2,7 @@
 
 import pytest
 
-from grainlens.plans import ingest, panel, reserve, series, sql_feeds as fd, sql_market as q, sql_panel as pl, sql_reserve as r, warnings
+from grainlens.plans import ingest, panel, reserve, series, sql_feeds as fd, sql_forecast as fc, sql_market as q, sql_panel as pl, sql_reserve as r, warnings
 from tests.oracle import assert_same_rows
 
 CASES = {
@@ -51,6 +51,11 @@ CASES = {
     "rainfall_totals": (panel.rainfall_totals, pl.RAINFALL_TOTALS_SQL),
     "weather_means": (panel.weather_means, pl.WEATHER_MEANS_SQL),
     "rainfall_deviation": (panel.rainfall_deviation, pl.RAINFALL_DEVIATION_SQL),
+    "arima_forecast": (warnings.arima_forecast, fc.ARIMA_FORECAST_SQL),
+    "arima_holdout": (warnings.arima_holdout, fc.ARIMA_HOLDOUT_SQL),
+    "forecast_table": (warnings.forecast_table, fc.FORECAST_TABLE_SQL),
+    "report_series": (warnings.report_series, fc.REPORT_SERIES_SQL),
+    "metric_pivot": (warnings.metric_pivot, fc.METRIC_PIVOT_SQL),
 }
 
 
