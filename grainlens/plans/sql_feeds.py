@@ -141,3 +141,91 @@ select h || 'd' as forecast_horizon, n, round_even(mae, 2) as mae, round_even(rm
     round_even(smape, 2) as smape,
     case when n = 0 then null when va = 0 then 0.0 else round_even(1 - mse / va, 4) end as r2
 from agg"""
+
+_EXPORT_DAY = f"regexp_extract(trim(arrival_date, {WS}), '^(\\S+)', 1)"
+_EXPORT_DATE = (
+    f"coalesce(case when regexp_full_match({_EXPORT_DAY}, '\\d{{1,2}}-\\d{{1,2}}-\\d{{4}}') "
+    f"then try_strptime({_EXPORT_DAY}, '%d-%m-%Y')::date end, "
+    f"case when regexp_full_match({_EXPORT_DAY}, '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}') then try_strptime({_EXPORT_DAY}, '%d/%m/%Y')::date end, "
+    f"case when regexp_full_match({_EXPORT_DAY}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') then try_strptime({_EXPORT_DAY}, '%Y-%m-%d')::date end)"
+)
+
+
+def _first_number(col: str) -> str:
+    return f"try_cast(nullif(regexp_extract(replace({col}, ',', ''), '(-?\\d+(?:\\.\\d+)?)', 1), '') as double)"
+
+
+CLEAN_PRICE_EXPORT_SQL = f"""
+select date, state, district, market, avg(price_per_kg) as price_per_kg, coalesce(sum(arrivals_tonnes), 0) as arrivals_tonnes
+from (
+    select {_EXPORT_DATE} as date,
+        {_title(f"trim(state, {WS})")} as state, {_title(f"trim(district, {WS})")} as district,
+        {_title(f"trim(market, {WS})")} as market,
+        {_first_number('modal_price')} / 100 as price_per_kg, {_first_number('arrivals_tonnes')} as arrivals_tonnes
+    from price_export
+)
+where date is not null and price_per_kg between 10 and 150
+group by 1, 2, 3, 4"""
+
+# Non-printable characters deleted from workbook labels: controls, format and private-use characters,
+# line and paragraph separators, and every space separator other than the plain space.
+_NONPRINT = "[\\p{Cc}\\p{Cf}\\p{Co}\\p{Zl}\\p{Zp}\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{202F}\\x{205F}\\x{3000}]"
+
+
+def _label(i: int) -> str:
+    return f"nullif(trim(regexp_replace(regexp_replace(cells[{i + 1}], '{_NONPRINT}', '', 'g'), ' {{2,}}', ' ', 'g'), ' '), '')"
+
+
+def _sheet_num(i: int) -> str:
+    v = f"try_cast(replace(cells[{i + 1}], ',', '') as double)"
+    return f"coalesce(case when isnan({v}) or isinf({v}) then null else {v} end, 0.0)"
+
+
+_YEARS = ["2021-22", "2022-23", "2023-24", "2024-25", "2025-26"]
+
+PRODUCTION_CTE = f"""
+with labelled as (
+    select file, row_no, cells, {_label(0)} as crop0, {_label(1)} as state0, {_label(2)} as season
+    from production_sheet where row_no >= 7
+),
+filled as (
+    select *, last_value(crop0 ignore nulls) over (partition by file order by row_no rows between unbounded preceding and current row) as crop,
+        last_value(state0 ignore nulls) over (partition by file order by row_no rows between unbounded preceding and current row) as st
+    from labelled
+),
+kept as (
+    select * from filled
+    where season is not null and lower(season) <> 'total' and coalesce(lower(st) <> 'all india', true)
+),
+long as (
+    {' union all '.join(
+        f"select {_title('st')} as state, coalesce({_title('crop')}, 'Rice') as crop, {_title('season')} as season, "
+        f"'{fy}' as financial_year, {_sheet_num(3 + i)} * 100000 as area_ha, {_sheet_num(8 + i)} * 100000 as production_mt, "
+        f"{_sheet_num(13 + i)} as yield_kg_ha from kept"
+        for i, fy in enumerate(_YEARS))}
+),
+production as (
+    select *, case when financial_year = '2025-26' then 'Advance_Estimate' else 'Final' end as data_status,
+        (area_ha <= 0 and production_mt > 0) or area_ha < 0 or production_mt < 0 as is_suspicious
+    from long
+)"""
+
+CLEAN_PRODUCTION_SQL = PRODUCTION_CTE + "\nselect * from production"
+
+PRODUCTION_BY_YEAR_SQL = PRODUCTION_CTE + """
+select financial_year, sum(production_mt) as production_mt from production group by 1"""
+
+PRODUCTION_YOY_SQL = PRODUCTION_CTE + """,
+rice as (
+    select *, row_number() over (partition by state, season order by financial_year, production_mt, area_ha, yield_kg_ha) as o
+    from production where lower(crop) = 'rice'
+),
+lags as (
+    select *, lag(production_mt) over w as pl, lag(area_ha) over w as al, lag(yield_kg_ha) over w as yl
+    from rice window w as (partition by state, season order by o)
+)
+select state, season, financial_year,
+    pl as production_lag_1yr, coalesce((production_mt - pl) / nullif(pl, 0), 0) as production_yoy_change,
+    al as area_lag_1yr, coalesce((area_ha - al) / nullif(al, 0), 0) as area_yoy_change,
+    yl as yield_lag_1yr, coalesce((yield_kg_ha - yl) / nullif(yl, 0), 0) as yield_yoy_change
+from lags"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from grainlens.plans import ingest, panel, reserve, series, sql_feeds as fd, sql_forecast as fc, sql_market as q, sql_panel as pl, sql_reserve as r, warnings
+from grainlens.plans import audits, ingest, panel, reserve, series, sql_feeds as fd, sql_forecast as fc, sql_market as q, sql_panel as pl, sql_reserve as r, warnings
 from tests.oracle import assert_same_rows
 
 CASES = {
@@ -56,6 +56,10 @@ CASES = {
     "forecast_table": (warnings.forecast_table, fc.FORECAST_TABLE_SQL),
     "report_series": (warnings.report_series, fc.REPORT_SERIES_SQL),
     "metric_pivot": (warnings.metric_pivot, fc.METRIC_PIVOT_SQL),
+    "clean_price_export_job": (ingest.clean_price_export_job, fd.CLEAN_PRICE_EXPORT_SQL),
+    "clean_production_workbook": (ingest.clean_production_workbook, fd.CLEAN_PRODUCTION_SQL),
+    "production_by_year": (audits.production_by_year, fd.PRODUCTION_BY_YEAR_SQL),
+    "production_yoy": (panel.production_yoy, fd.PRODUCTION_YOY_SQL),
 }
 
 
