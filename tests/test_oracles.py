@@ -2,7 +2,7 @@
 
 import pytest
 
-from grainlens.plans import audits, ingest, panel, reserve, series, sql_feeds as fd, sql_forecast as fc, sql_market as q, sql_panel as pl, sql_reserve as r, warnings
+from grainlens.plans import audits, ingest, lookups, panel, reserve, series, sql_feeds as fd, sql_forecast as fc, sql_lookups as lk, sql_market as q, sql_panel as pl, sql_reserve as r, warnings
 from tests.oracle import assert_same_rows
 
 CASES = {
@@ -60,6 +60,16 @@ CASES = {
     "clean_production_workbook": (ingest.clean_production_workbook, fd.CLEAN_PRODUCTION_SQL),
     "production_by_year": (audits.production_by_year, fd.PRODUCTION_BY_YEAR_SQL),
     "production_yoy": (panel.production_yoy, fd.PRODUCTION_YOY_SQL),
+    "live_snapshot": (lookups.live_snapshot, lk.LIVE_SNAPSHOT_SQL),
+    "sync_live": (lookups.sync_live, lk.LIVE_SNAPSHOT_SQL),
+    "normalize_records": (lookups.normalize_records, lk.NORMALIZE_RECORDS_SQL),
+    "prefer_live": (lookups.prefer_live, lk.PREFER_LIVE_SQL),
+    "list_states": (lookups.list_states, lk.LIST_STATES_SQL),
+    "list_districts": (lookups.list_districts, lk.LIST_DISTRICTS_SQL),
+    "list_markets": (lookups.list_markets, lk.LIST_MARKETS_SQL),
+    "risk_alerts": (lookups.risk_alerts, lk.RISK_ALERTS_SQL),
+    "risk_points": (lookups.risk_points, lk.RISK_POINTS_SQL),
+    "recommendations": (reserve.recommendations, lk.RECOMMENDATIONS_SQL),
 }
 
 
