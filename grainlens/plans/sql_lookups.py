@@ -97,3 +97,101 @@ select state as destination_state, warning_level, round_even(recommended_release
     round_even(remaining_stock_mt, 2) as remaining_stock_mt, round_even(transportation_cost_rs, 2) as transportation_cost_rs,
     round_even(price_pressure_score, 2) as price_pressure_score
 from ledger"""
+
+
+def _fold(col: str) -> str:
+    return f"lower(trim({col}, {WS}))"
+
+
+def _scope(name: str, mode: str, market_needs_district: bool = False) -> str:
+    """CTE ``{name}`` of (request, selected location) pairs with the kept filters ks, kd, km."""
+    if mode == "strict":
+        flags = f"""
+{name}_f as (select *, state is not null as ks, district is not null as kd, market is not null as km from reqs),"""
+    else:
+        need = " and f2.kd" if market_needs_district else ""
+        flags = f"""
+{name}_f1 as (
+    select r.*, r.state is not null and exists (select 1 from locs l where {_fold('l.state')} = {_fold('r.state')}) as ks
+    from reqs r
+),
+{name}_f2 as (
+    select f1.*, f1.district is not null and exists (
+        select 1 from locs l where (not f1.ks or {_fold('l.state')} = {_fold('f1.state')})
+            and {_fold('l.district')} = {_fold('f1.district')}) as kd
+    from {name}_f1 f1
+),
+{name}_f as (
+    select f2.*, f2.market is not null{need} and exists (
+        select 1 from locs l where (not f2.ks or {_fold('l.state')} = {_fold('f2.state')})
+            and (not f2.kd or {_fold('l.district')} = {_fold('f2.district')})
+            and {_fold('l.market')} = {_fold('f2.market')}) as km
+    from {name}_f2 f2
+),"""
+    return flags + f"""
+{name} as (
+    select f.request_id, f.ks, f.kd, f.km, l.state, l.district, l.market
+    from {name}_f f join locs l
+      on (not f.ks or {_fold('l.state')} = {_fold('f.state')})
+     and (not f.kd or {_fold('l.district')} = {_fold('f.district')})
+     and (not f.km or {_fold('l.market')} = {_fold('f.market')})
+)"""
+
+
+_REQUESTS = f""",
+locs as (select distinct state, district, market from market),
+reqs as (
+    select row_number() over (order by state nulls first, district nulls first, market nulls first) as request_id, *
+    from (
+        select state, district, market from locs
+        union select state, district, 'Nowhere' from locs
+        union select 'Nowhere', null, null
+    )
+),""" + _scope("lenient_scope", "lenient") + "," + _scope("strict_scope", "strict")
+
+_LEVEL = "case when km then 'market' when kd then 'district' when ks then 'state' else '{all}' end"
+
+NARROW_SCOPE_SQL = CLEAN_MARKET_CTE.rstrip() + _REQUESTS + f"""
+select request_id, 'lenient' as mode, state, district, market, {_LEVEL.format(all='all')} as matched_level from lenient_scope
+union all
+select request_id, 'strict', state, district, market, {_LEVEL.format(all='all')} from strict_scope"""
+
+_W = "over (partition by state, district, market order by date rows between {n} preceding and 1 preceding)"
+
+LOCATION_VECTORS_SQL = CLEAN_MARKET_CTE.rstrip() + _REQUESTS + "," + _scope("vector_scope", "lenient", True).lstrip() + f""",
+feats as (
+    select date, state, district, market, price_rs_per_qtl, arrival_mt,
+        lag(price_rs_per_qtl, 1) over (partition by state, district, market order by date) as price_lag_1,
+        lag(price_rs_per_qtl, 7) over (partition by state, district, market order by date) as price_lag_7,
+        avg(price_rs_per_qtl) {_W.format(n=7)} as price_rolling_mean_7,
+        avg(price_rs_per_qtl) {_W.format(n=30)} as price_rolling_mean_30,
+        stddev_samp(price_rs_per_qtl) {_W.format(n=30)} as price_rolling_std_30
+    from market
+),
+scoped as (
+    select s.request_id, {_LEVEL.format(all='national')} as matched_level, f.*
+    from vector_scope s join feats f using (state, district, market)
+),
+latest as (select request_id, max(date) as as_of from scoped group by 1)
+select s.request_id, s.matched_level, l.as_of, avg(price_rs_per_qtl) as price_rs_per_qtl, avg(arrival_mt) as arrival_mt,
+    avg(price_lag_1) as price_lag_1, avg(price_lag_7) as price_lag_7, avg(price_rolling_mean_7) as price_rolling_mean_7,
+    avg(price_rolling_mean_30) as price_rolling_mean_30, avg(price_rolling_std_30) as price_rolling_std_30
+from scoped s join latest l on l.request_id = s.request_id and s.date = l.as_of
+group by 1, 2, 3"""
+
+PRICE_OUTLOOK_SQL = PRESSURE_CTE + _REQUESTS + """,
+daily as (
+    select s.request_id, v.date, avg(v.price_rs_per_qtl) as price, avg(v.forecast_7d) as f7, avg(v.forecast_15d) as f15,
+        avg(v.forecast_30d) as f30
+    from lenient_scope s join lvl v using (state, district, market)
+    group by 1, 2 having avg(v.price_rs_per_qtl) is not null
+),
+recent as (
+    select * from (select *, row_number() over (partition by request_id order by date desc) as rn from daily) where rn <= 60
+),
+hz(horizon) as (values (7), (15), (30))
+select request_id, horizon, date, price, 'history' as kind from recent, hz
+union all
+select request_id, horizon, date + horizon::integer as date,
+    case horizon when 7 then f7 when 15 then f15 else f30 end as price, 'forecast' as kind
+from recent, hz where rn = 1"""

@@ -70,6 +70,9 @@ CASES = {
     "risk_alerts": (lookups.risk_alerts, lk.RISK_ALERTS_SQL),
     "risk_points": (lookups.risk_points, lk.RISK_POINTS_SQL),
     "recommendations": (reserve.recommendations, lk.RECOMMENDATIONS_SQL),
+    "narrow_scope": (lookups.narrow_scope, lk.NARROW_SCOPE_SQL),
+    "location_vectors": (lookups.location_vectors, lk.LOCATION_VECTORS_SQL),
+    "price_outlook": (lookups.price_outlook, lk.PRICE_OUTLOOK_SQL),
 }
 
 
