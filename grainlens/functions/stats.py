@@ -26,7 +26,10 @@ def exact_percentiles(df: DataFrame, value: str, probs, groups=()) -> DataFrame:
     """
     groups = list(groups)
     v = df.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    ranked = v.orderBy(*groups, "_v").select(
+    # The row id breaks ties, so a value repeated in a third of the rows still
+    # spreads over several range partitions instead of landing in one task.
+    v = v.withColumn("_tb", F.monotonically_increasing_id())
+    ranked = v.orderBy(*groups, "_v", "_tb").select(
         *groups, "_v", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")
     )
     ranked = ranked.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33))

@@ -264,7 +264,7 @@ WARNING_THRESHOLDS_SQL = CLEAN_MARKET_CTE.rstrip() + "," + _RETURNS + "," + _WAR
 
 _CLASSIFIED = """
 cls as (
-    select wv.*, (forecast_7d - price_rs_per_qtl) * 100 / nullif(price_rs_per_qtl, 0) as chg,
+    select wv.*, (forecast_7d - price_rs_per_qtl) / nullif(price_rs_per_qtl, 0) * 100 as chg,
         coalesce(z_raw, 0) as z, coalesce(rolling_volatility, 0) as vol, thr.*
     from wv cross join thr
 ),

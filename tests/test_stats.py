@@ -25,3 +25,12 @@ def test_exact_percentiles_without_groups(spark):
     df = spark.createDataFrame([(float(v),) for v in vals], "v double")
     row = exact_percentiles(df, "v", [0.8]).collect()[0]
     assert abs(row[percentile_column(0.8)] - np.percentile(vals, 80)) < 1e-12
+
+
+def test_exact_percentiles_with_one_value_in_a_third_of_rows(spark):
+    rng = np.random.default_rng(11)
+    vals = [0.0] * 3000 + list(rng.normal(0, 1, size=6000))
+    df = spark.createDataFrame([(float(v),) for v in vals], "v double").repartition(7)
+    row = exact_percentiles(df, "v", [0.25, 0.5, 0.8]).collect()[0]
+    for p in (0.25, 0.5, 0.8):
+        assert abs(row[percentile_column(p)] - np.percentile(vals, p * 100)) < 1e-12
