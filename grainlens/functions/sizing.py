@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, bound: DataFrame | None = None) -> DataFrame:
     """Return ``df`` with a broadcast hint when it has at most ``max_rows`` rows.
 
-    The count is a cheap scan of a dimension-sized input. Larger inputs are
-    returned unhinted, so the planner (and AQE at run time) chooses a shuffle join.
+    The count is a cheap scan of a dimension-sized input. ``bound``, when given,
+    is a table known to have at least as many rows as ``df`` (for example the
+    fetch log behind one verdict per fetch); it is counted instead, so ``df``
+    itself is not computed twice. Larger inputs are returned unhinted, so the
+    planner (and AQE at run time) chooses a shuffle join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    probe = df if bound is None else bound
+    if probe.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 

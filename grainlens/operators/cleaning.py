@@ -155,15 +155,18 @@ def validate_payloads(fetch_log: DataFrame, mandi_records: DataFrame, weather_pa
 
 
 def market_candidates(
-    mandi_records: DataFrame, verdicts: DataFrame, lookup: DataFrame, commodity: str = "rice"
+    mandi_records: DataFrame, verdicts: DataFrame, lookup: DataFrame, commodity: str = "rice",
+    fetch_log: DataFrame | None = None,
 ) -> DataFrame:
     """Typed market rows of valid fetches before deduplication, with drop reasons.
 
     ``_drop`` is ``other_commodity``, ``bad_date`` or null for rows that are kept.
+    ``fetch_log`` (one verdict per log row) bounds the verdict table's size for
+    the broadcast check, so the verdicts are computed only inside the join.
     """
     valid = verdicts.where(F.col("valid") & (F.lower(F.col("feed")) == "market")).select("fetch_id", "fetched_at")
     rows = market_fields(spread(mandi_records.select("fetch_id", "position", "record"))).join(
-        broadcast_if_small(valid), "fetch_id", "inner"
+        broadcast_if_small(valid, bound=fetch_log), "fetch_id", "inner"
     )
     is_commodity = F.coalesce(F.lower(F.col("commodity")) == commodity.lower(), F.lit(True))
     date = parse_market_date(F.col("arrival_date"))

@@ -46,7 +46,7 @@ def verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def market_candidates(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return cleaning.market_candidates(t.mandi_records, verdicts(spark, folder), lookup(spark, folder))
+    return cleaning.market_candidates(t.mandi_records, verdicts(spark, folder), lookup(spark, folder), fetch_log=t.fetch_log)
 
 
 def market(spark: SparkSession, folder: str) -> DataFrame:

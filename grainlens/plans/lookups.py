@@ -65,7 +65,7 @@ def normalize_records(spark: SparkSession, folder: str) -> DataFrame:
     """
     t = Tables(spark, folder)
     valid = common.verdicts(spark, folder).where(F.col("valid") & (F.lower(F.col("feed")) == "market"))
-    recs = t.mandi_records.join(broadcast_if_small(valid.select("fetch_id", "fetched_at")), "fetch_id")
+    recs = t.mandi_records.join(broadcast_if_small(valid.select("fetch_id", "fetched_at"), bound=t.fetch_log), "fetch_id")
     return normalize_live(recs).select(*LIVE_COLUMNS)
 
 
