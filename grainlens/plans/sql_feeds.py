@@ -5,7 +5,7 @@ Tables are expected as views under their own names; the market statements build
 ``CLEAN_MARKET_CTE`` and the warning statements on ``PRESSURE_CTE``.
 """
 
-from grainlens.plans.sql_market import CLEAN_MARKET_CTE, PRESSURE_CTE, STATE_LOOKUP_CTE, WS, _SPLIT, _title
+from grainlens.plans.sql_market import CLEAN_MARKET_CTE, PRESSURE_CTE, STATE_LOOKUP_CTE, WS, SPLIT_CASE, title_sql
 
 
 def _canonical(col: str) -> str:
@@ -49,7 +49,7 @@ from procurement_records p
 CLEAN_PROCUREMENT_SQL = f"with {STATE_LOOKUP_CTE.strip()}\n" + _CLEAN_PROCUREMENT
 
 CLEAN_MSP_SQL = f"""
-select marketing_year, {_title(f"trim(paddy_type, {WS})")} as paddy_type, msp_rs_per_qtl, source as primary_source, data_status,
+select marketing_year, {title_sql(f"trim(paddy_type, {WS})")} as paddy_type, msp_rs_per_qtl, source as primary_source, data_status,
     false as is_suspicious
 from msp_records"""
 
@@ -116,7 +116,7 @@ from rates"""
 
 FORECAST_METRICS_SQL = CLEAN_MARKET_CTE.rstrip() + f""",
 targets as (
-    select *, {_SPLIT} as split,
+    select *, {SPLIT_CASE} as split,
         lead(price_rs_per_qtl, 7) over (partition by state, district, market order by date) as t7,
         lead(price_rs_per_qtl, 15) over (partition by state, district, market order by date) as t15,
         lead(price_rs_per_qtl, 30) over (partition by state, district, market order by date) as t30
@@ -159,8 +159,8 @@ CLEAN_PRICE_EXPORT_SQL = f"""
 select date, state, district, market, avg(price_per_kg) as price_per_kg, coalesce(sum(arrivals_tonnes), 0) as arrivals_tonnes
 from (
     select {_EXPORT_DATE} as date,
-        {_title(f"trim(state, {WS})")} as state, {_title(f"trim(district, {WS})")} as district,
-        {_title(f"trim(market, {WS})")} as market,
+        {title_sql(f"trim(state, {WS})")} as state, {title_sql(f"trim(district, {WS})")} as district,
+        {title_sql(f"trim(market, {WS})")} as market,
         {_first_number('modal_price')} / 100 as price_per_kg, {_first_number('arrivals_tonnes')} as arrivals_tonnes
     from price_export
 )
@@ -199,7 +199,7 @@ kept as (
 ),
 long as (
     {' union all '.join(
-        f"select {_title('st')} as state, coalesce({_title('crop')}, 'Rice') as crop, {_title('season')} as season, "
+        f"select {title_sql('st')} as state, coalesce({title_sql('crop')}, 'Rice') as crop, {title_sql('season')} as season, "
         f"'{fy}' as financial_year, {_sheet_num(3 + i)} * 100000 as area_ha, {_sheet_num(8 + i)} * 100000 as production_mt, "
         f"{_sheet_num(13 + i)} as yield_kg_ha from kept"
         for i, fy in enumerate(_YEARS))}

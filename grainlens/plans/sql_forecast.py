@@ -6,7 +6,7 @@ consecutive differences, sigma2 as the mean squared residual, and forecasts and
 accumulated over the steps 1..30.
 """
 
-from grainlens.plans.sql_market import CLEAN_MARKET_CTE, _SPLIT
+from grainlens.plans.sql_market import CLEAN_MARKET_CTE, SPLIT_CASE
 
 
 def _arima(name: str, points: str, series: str) -> str:
@@ -60,7 +60,7 @@ ARIMA_FORECAST_SQL = CLEAN_MARKET_CTE.rstrip() + f""",
 series as (select distinct state, district, market from market),
 train_points as (
     select state, district, market, date, price_rs_per_qtl as y from market
-    where ({_SPLIT}) = 'train' and price_rs_per_qtl is not null
+    where ({SPLIT_CASE}) = 'train' and price_rs_per_qtl is not null
 )""" + _arima("tr", "train_points", "series") + """
 select * from tr_steps"""
 
@@ -85,7 +85,7 @@ holdout as (
 ),
 test_targets as (
     select * from (
-        select date, state, district, market, price_rs_per_qtl, {_SPLIT} as split,
+        select date, state, district, market, price_rs_per_qtl, {SPLIT_CASE} as split,
             lead(price_rs_per_qtl, 7) over (partition by state, district, market order by date) as t7,
             lead(price_rs_per_qtl, 15) over (partition by state, district, market order by date) as t15,
             lead(price_rs_per_qtl, 30) over (partition by state, district, market order by date) as t30

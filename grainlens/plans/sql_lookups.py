@@ -3,10 +3,10 @@ the Spark plans (with default parameters: no state, level or district filter).
 """
 
 from grainlens.plans.sql_market import (
-    CLEAN_MARKET_CTE, MARKET_FIELDS_CTE, PRESSURE_CTE, STATE_LOOKUP_CTE, WS, _num,
+    CLEAN_MARKET_CTE, MARKET_FIELDS_CTE, PRESSURE_CTE, STATE_LOOKUP_CTE, WS, number_sql,
 )
-from grainlens.plans.sql_panel import _WEATHER
-from grainlens.plans.sql_reserve import _ALLOCATION
+from grainlens.plans.sql_panel import WEATHER_CTES
+from grainlens.plans.sql_reserve import ALLOCATION_CTES
 
 
 def _live_rows(fetches: str) -> str:
@@ -18,8 +18,8 @@ def _live_rows(fetches: str) -> str:
         coalesce(x.variety, 'Other') as variety,
         coalesce(x.arrival_date, strftime(f.fetched_at, '%d/%m/%Y')) as arrival_date,
         coalesce(x.arrival_unit, 'Tonnes') as arrival_unit, 'LIVE' as data_source_status,
-        coalesce({_num('x.min_price')}, 3000.0) as min_price, coalesce({_num('x.max_price')}, 3500.0) as max_price,
-        coalesce({_num('x.modal_price')}, 3300.0) as modal_price, coalesce({_num('x.arrivals')}, 150.0) as arrivals
+        coalesce({number_sql('x.min_price')}, 3000.0) as min_price, coalesce({number_sql('x.max_price')}, 3500.0) as max_price,
+        coalesce({number_sql('x.modal_price')}, 3300.0) as modal_price, coalesce({number_sql('x.arrivals')}, 150.0) as arrivals
     from market_fields x join {fetches} f using (fetch_id)"""
 
 
@@ -76,7 +76,7 @@ select * from (
     from lvl order by state desc, district desc, market desc, date desc limit 100
 )"""
 
-RISK_POINTS_SQL = PRESSURE_CTE + _WEATHER + """,
+RISK_POINTS_SQL = PRESSURE_CTE + WEATHER_CTES + """,
 latest_warning as (
     select state, district, market, arg_max(struct_pack(p := price_rs_per_qtl, f := forecast_7d,
         l := case when hi then 'HIGH RISK' when warn then 'WARNING' else 'NORMAL' end), date) as r
@@ -90,7 +90,7 @@ select * from (
     order by state, district, market limit 150
 )"""
 
-RECOMMENDATIONS_SQL = PRESSURE_CTE + _ALLOCATION + """
+RECOMMENDATIONS_SQL = PRESSURE_CTE + ALLOCATION_CTES + """
 select state as destination_state, warning_level, round_even(recommended_release_mt, 2) as recommended_release_mt,
     round_even(135000.0 - coalesce(sum(recommended_release_mt) over (order by price_pressure_score desc, state
         rows between unbounded preceding and 1 preceding), 0), 2) as available_stock_mt,

@@ -14,12 +14,12 @@ def _pick(*aliases: str) -> str:
     return f"coalesce({', '.join(parts)})"
 
 
-def _num(expr: str) -> str:
+def number_sql(expr: str) -> str:
     cleaned = f"try_cast(replace(replace(replace(replace({expr}, ',', ''), ' ', ''), chr(9), ''), chr(160), '') as double)"
     return f"(case when isnan({cleaned}) or isinf({cleaned}) then null else {cleaned} end)"
 
 
-def _title(expr: str) -> str:
+def title_sql(expr: str) -> str:
     return (
         f"(case when {expr} is null then null else array_to_string(list_transform(regexp_extract_all({expr}, '(\\p{{L}}+|\\P{{L}}+)'), "
         f"lambda r: case when regexp_matches(r, '^\\p{{L}}') then upper(r[1]) || lower(r[2:]) else r end), '') end)"
@@ -79,13 +79,13 @@ typed as (
     select v.fetched_at, x.fetch_id, x.position,
         {_date('x.arrival_date')} as date,
         case when x.state is null then 'Unknown' else coalesce(l.canonical_state, x.state) end as state,
-        coalesce({_title('x.district')}, 'Unknown') as district,
-        coalesce({_title('x.market')}, 'Unknown') as market,
-        {_num('x.arrivals')} as arrival_mt,
+        coalesce({title_sql('x.district')}, 'Unknown') as district,
+        coalesce({title_sql('x.market')}, 'Unknown') as market,
+        {number_sql('x.arrivals')} as arrival_mt,
         x.arrival_unit,
-        {_num('x.min_price')} as min_price,
-        {_num('x.max_price')} as max_price,
-        {_num('x.modal_price')} as price_rs_per_qtl
+        {number_sql('x.min_price')} as min_price,
+        {number_sql('x.max_price')} as max_price,
+        {number_sql('x.modal_price')} as price_rs_per_qtl
     from market_fields x
     join valid_fetch v using (fetch_id)
     left join state_lookup l on l.name_key = lower(x.state)
@@ -206,14 +206,14 @@ select date, state, district, market, quarter(date)::integer as quarter,
     case when month(date) in (10, 11, 12, 1, 4, 5) then 1 else 0 end as harvest_period
 from market""")
 
-_SPLIT = """case when date between date '2024-01-01' and date '2024-12-31' then 'train'
+SPLIT_CASE = """case when date between date '2024-01-01' and date '2024-12-31' then 'train'
          when date between date '2025-01-01' and date '2025-12-31' then 'validation'
          when date between date '2026-01-01' and date '2026-12-31' then 'test' end"""
 
-CHRONOLOGICAL_SPLIT_SQL = _over_market(f"select date, state, district, market, {_SPLIT} as split from market")
+CHRONOLOGICAL_SPLIT_SQL = _over_market(f"select date, state, district, market, {SPLIT_CASE} as split from market")
 
 SPLIT_SUMMARY_SQL = CLEAN_MARKET_CTE.rstrip() + f""",
-s as (select {_SPLIT} as split, date from market),
+s as (select {SPLIT_CASE} as split, date from market),
 b(split, o, start_date, end_date) as (values ('train', 0, date '2024-01-01', date '2024-12-31'),
     ('validation', 1, date '2025-01-01', date '2025-12-31'), ('test', 2, date '2026-01-01', date '2026-12-31'))
 select split, rows, start_date, end_date from (
@@ -242,7 +242,7 @@ from (
 
 _WARN_INPUTS = f"""
 wi as (
-    select *, {_SPLIT} as split,
+    select *, {SPLIT_CASE} as split,
         lead(price_rs_per_qtl, 7) {_LAG} as forecast_7d, lead(price_rs_per_qtl, 15) {_LAG} as forecast_15d,
         lead(price_rs_per_qtl, 30) {_LAG} as forecast_30d,
         (price_rs_per_qtl - avg(price_rs_per_qtl) {_past(30)}) / nullif(stddev_samp(price_rs_per_qtl) {_past(30)}, 0) as z_raw

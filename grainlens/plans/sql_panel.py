@@ -9,7 +9,7 @@ from grainlens.plans.sql_market import CLEAN_MARKET_CTE, WS
 
 _DEFAULTS = {"rain": 0.0, "tmean": 25.0, "tmax": 30.0, "tmin": 20.0, "soil": 0.2, "et0": 3.0}
 
-_WEATHER = f""",
+WEATHER_CTES = f""",
 weather_days as (
     select w.payload_id, f.fetched_at, w.state, trim(w.district, {WS}) as district, w.latitude, w.longitude,
         case when regexp_full_match(w.daily.time[i], '\\d{{4}}-\\d{{2}}-\\d{{2}}')
@@ -96,7 +96,7 @@ panel_windows as (
     from panel p join district_windows d using (state, district, date)
 )"""
 
-PANEL_CTE = CLEAN_MARKET_CTE.rstrip() + _WEATHER
+PANEL_CTE = CLEAN_MARKET_CTE.rstrip() + WEATHER_CTES
 
 CLEAN_WEATHER_SQL = PANEL_CTE + "\nselect * from weather"
 

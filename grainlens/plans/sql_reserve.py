@@ -12,7 +12,7 @@ select (row_number() over (order by price_pressure_score desc, state))::integer
 from pressure"""
 
 # Greedy fill of the fractional knapsack: stock 135000, norm 135000, reserve floor 25% of the norm.
-_ALLOCATION = """,
+ALLOCATION_CTES = """,
 alloc_in as (
     select p.*, coalesce(sp.distance_km, 500) * coalesce(sp.cost_per_mt_km, 2) as unit_cost
     from pressure p left join state_profile sp on sp.state = p.state
@@ -34,10 +34,10 @@ ledger as (
     from alloc
 )"""
 
-ALLOCATE_RESERVE_SQL = PRESSURE_CTE + _ALLOCATION + """
+ALLOCATE_RESERVE_SQL = PRESSURE_CTE + ALLOCATION_CTES + """
 select state, unit_cost, gain, recommended_release_mt from alloc"""
 
-COMPARE_SCENARIOS_SQL = PRESSURE_CTE + _ALLOCATION + """
+COMPARE_SCENARIOS_SQL = PRESSURE_CTE + ALLOCATION_CTES + """
 select scenario, total_released_mt, total_transport_cost_rs, 135000.0::double - total_released_mt as remaining_stock_mt, risk_level
 from (
     select 'No Intervention' as scenario, 0.0::double as total_released_mt, 0.0::double as total_transport_cost_rs, 'HIGH' as risk_level
