@@ -129,3 +129,26 @@ from panel_windows"""
 
 RAINFALL_DEVIATION_SQL = PANEL_CTE + """
 select date, state, district, market, rainfall_deviation_30d from panel_windows"""
+
+GEOCODE_LOCATIONS_SQL = CLEAN_MARKET_CTE.rstrip() + f""",
+geo_locs as (select distinct state, district from market),
+cache_hit as (
+    select lower(trim(state, {WS})) as sk, lower(trim(district, {WS})) as dk,
+        arg_min(struct_pack(latitude, longitude, geocoding_name, geocoding_status), cached_at) as c
+    from location_cache where geocoding_status in ('Success', 'Not_Found') group by 1, 2
+),
+replies as (
+    select lower(trim(state, {WS})) as sk, lower(trim(district, {WS})) as dk,
+        arg_max_null(list_filter(results, lambda x: x.country_code = 'IN' or x.country = 'India')[1],
+                     struct_pack(requested_at, response_id)) as g
+    from geocoder_responses group by 1, 2
+)
+select l.state, l.district,
+    case when c.c is not null then c.c.latitude when r.g is not null then r.g.latitude end as latitude,
+    case when c.c is not null then c.c.longitude when r.g is not null then r.g.longitude end as longitude,
+    case when c.c is not null then c.c.geocoding_name when r.g is not null then r.g.name end as geocoding_name,
+    case when c.c is not null then c.c.geocoding_status when r.g is not null then 'Success' else 'Not_Found' end as geocoding_status,
+    case when c.c is not null then 'cache' else 'geocoder' end as source
+from geo_locs l
+left join cache_hit c on c.sk = lower(trim(l.state, {WS})) and c.dk = lower(trim(l.district, {WS}))
+left join replies r on r.sk = lower(trim(l.state, {WS})) and r.dk = lower(trim(l.district, {WS}))"""
