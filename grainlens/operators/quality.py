@@ -50,7 +50,7 @@ def quality_row(name: str, df: DataFrame) -> DataFrame:
     return j.select(
         F.lit(name).alias("table_name"), "rows", F.lit(n_cols).alias("columns"), "period_start", "period_end",
         "distinct_states", "distinct_districts", "distinct_markets",
-        F.coalesce(round_even(F.try_divide(F.col("_nulls") * 100.0, F.when(cells > 0, cells)), 2), F.lit(0.0)).alias("null_percent"),
+        F.coalesce(round_even(F.try_divide(F.col("_nulls").cast("double"), F.when(cells > 0, cells)) * 100, 2), F.lit(0.0)).alias("null_percent"),
         (F.col("rows") - F.col("_distinct")).alias("duplicate_rows"),
         "suspicious_rows",
     )

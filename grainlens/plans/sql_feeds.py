@@ -30,8 +30,7 @@ select d as date, stock_type, rice_stock_mt, buffer_norm_mt,
 from (select *, {_ISO} as d from stock_records) s
 where d is not null"""
 
-CLEAN_ALLOCATION_SQL = f"""
-with {STATE_LOOKUP_CTE.strip()}
+_CLEAN_ALLOCATION = f"""
 select d as date, {_canonical('a.state')} as state, scheme, rice_allocated_mt, rice_offtake_mt,
     rice_offtake_mt / nullif(rice_allocated_mt, 0) as offtake_to_allocation_ratio,
     source as primary_source, data_status, {_flag('rice_allocated_mt <= 0', 'rice_offtake_mt < 0')} as is_suspicious
@@ -39,6 +38,8 @@ from (select *, {_ISO} as d from allocation_records) a
 {_lookup_join('a.state')}
 where d is not null"""
 
+CLEAN_ALLOCATION_SQL = f"with {STATE_LOOKUP_CTE.strip()}\n" + _CLEAN_ALLOCATION
+
 _CLEAN_PROCUREMENT = f"""
 select marketing_year, {_canonical('p.state')} as state, paddy_procured_mt, rice_equivalent_mt, msp_rs_per_qtl,
     paddy_procured_mt * msp_rs_per_qtl * 10 as procurement_value_rs,
@@ -229,3 +230,58 @@ select state, season, financial_year,
     al as area_lag_1yr, coalesce((area_ha - al) / nullif(al, 0), 0) as area_yoy_change,
     yl as yield_lag_1yr, coalesce((yield_kg_ha - yl) / nullif(yl, 0), 0) as yield_yoy_change
 from lags"""
+
+# Output columns of each cleaned table, for the quality report.
+_TABLE_COLUMNS = {
+    "market": ["date", "state", "district", "market", "commodity", "arrival_mt", "arrival_unit", "min_price", "max_price",
+               "price_rs_per_qtl", "primary_source", "secondary_source", "verification_status", "data_status", "notes",
+               "is_suspicious"],
+    "weather": ["date", "state", "district", "latitude", "longitude", "rainfall_mm", "normal_daily_rainfall_mm",
+                "rainfall_deviation_percent", "temperature_mean_c", "temperature_max_c", "temperature_min_c", "soil_moisture",
+                "evapotranspiration", "primary_source", "data_status", "is_suspicious"],
+    "production": ["state", "crop", "season", "financial_year", "area_ha", "production_mt", "yield_kg_ha", "data_status",
+                   "is_suspicious"],
+    "procurement": ["marketing_year", "state", "paddy_procured_mt", "rice_equivalent_mt", "msp_rs_per_qtl",
+                    "procurement_value_rs", "primary_source", "data_status", "is_suspicious"],
+    "msp": ["marketing_year", "paddy_type", "msp_rs_per_qtl", "primary_source", "data_status", "is_suspicious"],
+    "stock": ["date", "stock_type", "rice_stock_mt", "buffer_norm_mt", "stock_vs_buffer_percent", "primary_source",
+              "data_status", "is_suspicious"],
+    "allocation": ["date", "state", "scheme", "rice_allocated_mt", "rice_offtake_mt", "offtake_to_allocation_ratio",
+                   "primary_source", "data_status", "is_suspicious"],
+}
+
+
+def _quality(name: str, cols: list[str]) -> str:
+    if "date" in cols:
+        lo, hi = "strftime(min(date), '%Y-%m-%d')", "strftime(max(date), '%Y-%m-%d')"
+    elif "financial_year" in cols:
+        lo, hi = "min(financial_year)", "max(financial_year)"
+    elif "marketing_year" in cols:
+        lo, hi = "min(marketing_year)", "max(marketing_year)"
+    else:
+        lo = hi = "null"
+    distinct = [f"count(distinct {c})" if c in cols else "0" for c in ("state", "district", "market")]
+    nulls = " + ".join(f"count_if({c} is null)" for c in cols)
+    return f"""
+select '{name}' as table_name, count(*) as rows, {len(cols)}::integer as columns,
+    coalesce({lo}, 'N/A') as period_start, coalesce({hi}, 'N/A') as period_end,
+    {distinct[0]}::bigint as distinct_states, {distinct[1]}::bigint as distinct_districts, {distinct[2]}::bigint as distinct_markets,
+    coalesce(round_even(({nulls}) / nullif(count(*) * {len(cols)}, 0) * 100, 2), 0.0) as null_percent,
+    count(*) - (select count(*) from (select distinct * from q_{name})) as duplicate_rows,
+    count_if(is_suspicious)::bigint as suspicious_rows
+from q_{name}"""
+
+
+def quality_report_sql(panel_cte: str) -> str:
+    """The quality report over the seven cleaned tables; ``panel_cte`` supplies ``market`` and ``weather``."""
+    production = PRODUCTION_CTE.strip()
+    assert production.startswith("with ")
+    ctes = panel_cte.rstrip() + ",\n" + production[len("with "):] + f""",
+q_market as (select {', '.join(_TABLE_COLUMNS['market'])} from market),
+q_weather as (select {', '.join(_TABLE_COLUMNS['weather'])} from weather),
+q_production as (select {', '.join(_TABLE_COLUMNS['production'])} from production),
+q_procurement as ({_CLEAN_PROCUREMENT}),
+q_msp as ({CLEAN_MSP_SQL}),
+q_stock as ({CLEAN_STOCK_SQL}),
+q_allocation as ({_CLEAN_ALLOCATION})"""
+    return ctes + "\n" + "\nunion all".join(_quality(n, c) for n, c in _TABLE_COLUMNS.items())

@@ -5,6 +5,7 @@ weather windows return, used to check the Spark plans.
 ``coords`` (one row per market location) and ``panel`` (one row per market row).
 """
 
+from grainlens.plans.sql_feeds import quality_report_sql
 from grainlens.plans.sql_market import CLEAN_MARKET_CTE, WS
 
 _DEFAULTS = {"rain": 0.0, "tmean": 25.0, "tmax": 30.0, "tmin": 20.0, "soil": 0.2, "et0": 3.0}
@@ -152,3 +153,5 @@ select l.state, l.district,
 from geo_locs l
 left join cache_hit c on c.sk = lower(trim(l.state, {WS})) and c.dk = lower(trim(l.district, {WS}))
 left join replies r on r.sk = lower(trim(l.state, {WS})) and r.dk = lower(trim(l.district, {WS}))"""
+
+QUALITY_REPORT_SQL = quality_report_sql(PANEL_CTE)

@@ -52,6 +52,7 @@ CASES = {
     "weather_means": (panel.weather_means, pl.WEATHER_MEANS_SQL),
     "rainfall_deviation": (panel.rainfall_deviation, pl.RAINFALL_DEVIATION_SQL),
     "geocode_locations_job": (ingest.geocode_locations_job, pl.GEOCODE_LOCATIONS_SQL),
+    "quality_report": (audits.quality_report, pl.QUALITY_REPORT_SQL),
     "arima_forecast": (warnings.arima_forecast, fc.ARIMA_FORECAST_SQL),
     "arima_holdout": (warnings.arima_holdout, fc.ARIMA_HOLDOUT_SQL),
     "forecast_table": (warnings.forecast_table, fc.FORECAST_TABLE_SQL),
