@@ -5,7 +5,9 @@ Tables are expected as views under their own names; the market statements build
 ``CLEAN_MARKET_CTE`` and the warning statements on ``PRESSURE_CTE``.
 """
 
-from grainlens.plans.sql_market import CLEAN_MARKET_CTE, PRESSURE_CTE, STATE_LOOKUP_CTE, WS, SPLIT_CASE, title_sql
+from grainlens.plans.sql_market import (
+    CLEAN_MARKET_CTE, MARKET_FIELDS_CTE, PRESSURE_CTE, SPLIT_CASE, STATE_LOOKUP_CTE, VALIDATE_PAYLOADS_SQL, WS, date_sql, title_sql,
+)
 
 
 def _canonical(col: str) -> str:
@@ -285,3 +287,30 @@ q_msp as ({CLEAN_MSP_SQL}),
 q_stock as ({CLEAN_STOCK_SQL}),
 q_allocation as ({_CLEAN_ALLOCATION})"""
     return ctes + "\n" + "\nunion all".join(_quality(n, c) for n, c in _TABLE_COLUMNS.items())
+
+FEED_STATUS_SQL = f"""
+with {MARKET_FIELDS_CTE.strip()},
+verdicts as ({VALIDATE_PAYLOADS_SQL}),
+log as (select f.*, v.valid, v.delivered from fetch_log f left join verdicts v using (fetch_id)),
+market_dates as (select fetch_id, max({date_sql('arrival_date')}) as max_date from market_fields group by 1),
+weather_dates as (
+    select fetch_id, max(case when regexp_full_match(t, '\\d{{4}}-\\d{{2}}-\\d{{2}}') then try_strptime(t, '%Y-%m-%d')::date end)
+        as max_date
+    from (select fetch_id, unnest(daily.time) as t from weather_payloads) group by 1
+),
+per_feed as (
+    select feed,
+        arg_max_null(struct_pack(fetch_id, valid, error_reason), struct_pack(fetched_at, fetch_id)) as latest,
+        arg_max_null(struct_pack(fetch_id, fetched_at, delivered), struct_pack(fetched_at, fetch_id)) filter (where valid) as ok
+    from log group by feed
+),
+status as (
+    select p.feed,
+        case when coalesce(p.latest.valid, false) then 'LIVE' when p.ok is not null then 'FALLBACK' else 'NOT_FETCHED' end as status,
+        coalesce(p.ok.delivered, 0)::bigint as record_count, p.ok.fetched_at as last_fetch, p.latest.error_reason as error,
+        case lower(p.feed) when 'market' then m.max_date when 'weather' then w.max_date end as latest_data_date
+    from per_feed p
+    left join market_dates m on m.fetch_id = p.ok.fetch_id
+    left join weather_dates w on w.fetch_id = p.ok.fetch_id
+)
+select *, bool_or(status <> 'LIVE') over () as fallback_used from status"""

@@ -26,7 +26,7 @@ def title_sql(expr: str) -> str:
     )
 
 
-def _date(expr: str) -> str:
+def date_sql(expr: str) -> str:
     return (
         f"coalesce(case when regexp_full_match({expr}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') then try_strptime({expr}, '%Y-%m-%d')::date end, "
         f"case when regexp_full_match({expr}, '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}') then try_strptime({expr}, '%d/%m/%Y')::date end)"
@@ -77,7 +77,7 @@ valid_fetch as (
 ),
 typed as (
     select v.fetched_at, x.fetch_id, x.position,
-        {_date('x.arrival_date')} as date,
+        {date_sql('x.arrival_date')} as date,
         case when x.state is null then 'Unknown' else coalesce(l.canonical_state, x.state) end as state,
         coalesce({title_sql('x.district')}, 'Unknown') as district,
         coalesce({title_sql('x.market')}, 'Unknown') as market,

@@ -53,6 +53,7 @@ CASES = {
     "rainfall_deviation": (panel.rainfall_deviation, pl.RAINFALL_DEVIATION_SQL),
     "geocode_locations_job": (ingest.geocode_locations_job, pl.GEOCODE_LOCATIONS_SQL),
     "quality_report": (audits.quality_report, pl.QUALITY_REPORT_SQL),
+    "feed_status": (audits.feed_status, fd.FEED_STATUS_SQL),
     "arima_forecast": (warnings.arima_forecast, fc.ARIMA_FORECAST_SQL),
     "arima_holdout": (warnings.arima_holdout, fc.ARIMA_HOLDOUT_SQL),
     "forecast_table": (warnings.forecast_table, fc.FORECAST_TABLE_SQL),
