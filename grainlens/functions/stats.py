@@ -66,3 +66,29 @@ def exact_percentiles(df: DataFrame, value: str, probs, groups=()) -> DataFrame:
 
 def percentile_column(p: float) -> str:
     return _label(p)
+
+
+def global_row_number(df: DataFrame, order, name: str = "row_number") -> DataFrame:
+    """Number the rows 1..n in ``order`` (a list of sort columns) without a single-task window.
+
+    The rows are range-partitioned and sorted across the cluster; each row's number
+    is the count of rows in earlier partitions plus its position in its own. Only
+    the per-partition counts are combined in one place.
+    """
+    ranked = df.orderBy(*order).withColumns({
+        "_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id(),
+    })
+    ranked = ranked.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
+    # Partition ids and positions are read twice below; a reliable checkpoint in
+    # the shared scratch folder pins them, so a lost executor cannot shift them.
+    scratch_root(df.sparkSession)
+    ranked = ranked.checkpoint(eager=True)
+    parts = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_local").alias("_first"))
+    offsets = parts.select(
+        "_pid", "_first",
+        F.coalesce(F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+    )
+    out = ranked.join(F.broadcast(offsets), "_pid").withColumn(
+        name, (F.col("_before") + F.col("_local") - F.col("_first") + 1).cast("bigint")
+    )
+    return out.drop("_pid", "_mid", "_local", "_first", "_before")

@@ -34,3 +34,18 @@ def test_exact_percentiles_with_one_value_in_a_third_of_rows(spark):
     row = exact_percentiles(df, "v", [0.25, 0.5, 0.8]).collect()[0]
     for p in (0.25, 0.5, 0.8):
         assert abs(row[percentile_column(p)] - np.percentile(vals, p * 100)) < 1e-12
+
+
+def test_global_row_number_matches_a_sort(spark):
+    from pyspark.sql import functions as F
+
+    from grainlens.functions.stats import global_row_number
+
+    rng = np.random.default_rng(5)
+    rows = [(str(rng.integers(0, 20)) if i % 7 else None, int(rng.integers(0, 1000)), i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "s string, v int, id int").repartition(6)
+    got = global_row_number(df, [F.col("s").asc_nulls_first(), F.col("v"), F.col("id")], "rn").collect()
+    expected = sorted(rows, key=lambda r: (r[0] is not None, r[0] or "", r[1], r[2]))
+    by_id = {r["id"]: r["rn"] for r in got}
+    assert sorted(by_id.values()) == list(range(1, len(rows) + 1))
+    assert [by_id[r[2]] for r in expected] == list(range(1, len(rows) + 1))
