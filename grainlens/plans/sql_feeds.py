@@ -276,9 +276,8 @@ from q_{name}"""
 
 def quality_report_sql(panel_cte: str) -> str:
     """The quality report over the seven cleaned tables; ``panel_cte`` supplies ``market`` and ``weather``."""
-    production = PRODUCTION_CTE.strip()
-    assert production.startswith("with ")
-    ctes = panel_cte.rstrip() + ",\n" + production[len("with "):] + f""",
+    production = PRODUCTION_CTE.strip().removeprefix("with ")
+    ctes = panel_cte.rstrip() + ",\n" + production + f""",
 q_market as (select {', '.join(_TABLE_COLUMNS['market'])} from market),
 q_weather as (select {', '.join(_TABLE_COLUMNS['weather'])} from weather),
 q_production as (select {', '.join(_TABLE_COLUMNS['production'])} from production),
