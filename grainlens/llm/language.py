@@ -19,7 +19,7 @@ DIMENSIONS = 4096
 # Centroids are clustered from about this many labelled texts per language; document frequencies come from all of them.
 SAMPLE_TEXTS, CENTROIDS = 400, 3
 # A text is rejected if its cosine with the nearest centroid is below this share of what the sample's lowest percent has.
-REJECT = 0.5
+REJECT = 0.25
 UNKNOWN = "und"
 
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
