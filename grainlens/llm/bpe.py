@@ -110,7 +110,7 @@ def _encoded(batches: Iterator[pa.RecordBatch], data: bytes, split: str) -> Iter
         out = []
         for match in pattern.findall(piece):
             if match not in known:
-                if len(known) > 200_000:
+                if len(known) > 100_000:
                     known.clear()
                 known[match] = [bpe.ranks[t] for t in bpe.encode(match.encode())]
             out += known[match]

@@ -10,7 +10,7 @@ import numpy as np
 from grainlens.llm.arrow import ragged
 
 # Pieces that a task remembers; beyond it the table starts anew.
-MOST_PIECES = 400_000
+MOST_PIECES = 250_000
 
 # A space between two characters that aren't white space: byte-level BPE starts a new match at each.
 _BREAK = re.compile(r"(?<=\S) (?=\S)")
