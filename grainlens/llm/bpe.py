@@ -23,7 +23,7 @@ from grainlens.llm.pieces import PieceTable
 
 #: The split pattern of the 50k byte-level vocabularies; each match is encoded by itself.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_LEAF = 16
+_LEAF = 24
 
 
 def encode_texts(docs: DataFrame, ranks_file: str, split: str = SPLIT) -> DataFrame:
@@ -64,13 +64,16 @@ class Bpe:
         """Tokens of a short text: join the neighbours of lowest rank, leftmost first, until none can be joined."""
         if text in self.ranks:
             return [text]
-        parts = [text[i : i + 1] for i in range(len(text))]
-        while len(parts) > 1:
-            rank, i = min((self.ranks.get(parts[i] + parts[i + 1], len(self.tokens)), i) for i in range(len(parts) - 1))
-            if rank == len(self.tokens):
-                break
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        return parts
+        find, none, cuts = self.ranks.get, len(self.tokens), list(range(len(text) + 1))
+        ranks = [find(text[i : i + 2], none) for i in range(len(text) - 1)]
+        while ranks and (least := min(ranks)) < none:
+            i = ranks.index(least)
+            del cuts[i + 1], ranks[i]
+            if i:
+                ranks[i - 1] = find(text[cuts[i - 1] : cuts[i + 1]], none)
+            if i < len(ranks):
+                ranks[i] = find(text[cuts[i] : cuts[i + 2]], none)
+        return [text[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
 
     def encode(self, text: bytes) -> list[bytes]:
         """Tokens of a text without split points: both halves, joined."""
@@ -102,21 +105,20 @@ def read_ranks(data: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines()) if token}
 
 
+@lru_cache(maxsize=1)
+def _piece_table(data: bytes, split: str) -> PieceTable:
+    """Kept between the tasks of a Python worker, so that each encodes a word once."""
+    bpe, find = Bpe(read_ranks(data)), regex.compile(split).findall
+
+    @lru_cache(maxsize=1 << 17)
+    def ids(match: str) -> list[int]:
+        return [bpe.ranks[t] for t in bpe.encode(match.encode())]
+
+    return PieceTable(lambda pieces: [[x for match in find(p) for x in ids(match)] for p in pieces], most=1_000_000)
+
+
 def _encoded(batches: Iterator[pa.RecordBatch], data: bytes, split: str) -> Iterator[pa.RecordBatch]:
-    bpe, pattern = Bpe(read_ranks(data)), regex.compile(split)
-    known: dict[str, list[int]] = {}
-
-    def ids(piece: str) -> list[int]:
-        out = []
-        for match in pattern.findall(piece):
-            if match not in known:
-                if len(known) > 100_000:
-                    known.clear()
-                known[match] = [bpe.ranks[t] for t in bpe.encode(match.encode())]
-            out += known[match]
-        return out
-
-    table = PieceTable(lambda pieces: [ids(p) for p in pieces])
+    table = _piece_table(data, split)
     for batch in slices(batches, limit=2 << 20):
         flat, counts = table.encode([t.decode() for t in octets(batch.column("text"))])
         lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32()), pa.array(flat, pa.int32()))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import BinaryIO
 
 import numpy as np
@@ -92,11 +93,17 @@ def read_block(file: BinaryIO) -> tuple[np.ndarray, np.ndarray, np.ndarray] | No
     return doc_ids, counts, ranked[ranks]
 
 
-def _write_file(batches: Iterator[pa.RecordBatch], model: str, folder: str, end_id: int) -> Iterator[pa.RecordBatch]:
+@lru_cache(maxsize=1)
+def _piece_table(model: str) -> PieceTable:
+    """Kept between the tasks of a Python worker, so that each encodes a word once."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(model)
-    table = PieceTable(lambda pieces: [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
+    return PieceTable(lambda pieces: [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
+
+
+def _write_file(batches: Iterator[pa.RecordBatch], model: str, folder: str, end_id: int) -> Iterator[pa.RecordBatch]:
+    table = _piece_table(model)
     out = path = None
     part = blocks = documents = tokens = 0
     try:
