@@ -8,10 +8,18 @@ def nan_to_null(c: Column) -> Column:
     return F.when(~F.isnan(c) & (F.abs(c) != float("inf")), c)
 
 
+# A plain decimal number; the cast alone also takes type suffixes (3000d) and hexadecimal forms.
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def decimal_text(c: Column) -> Column:
+    """Text that is a decimal number to double; anything else, and a value out of range, gives null."""
+    return F.when(c.rlike(_DECIMAL), nan_to_null(c.try_cast("double")))
+
+
 def parse_number(c: Column) -> Column:
     """Text to double after removing thousands commas and spaces; junk gives null, zero stays."""
-    cleaned = F.translate(c, ", \t\u00a0", "")
-    return nan_to_null(cleaned.try_cast("double"))
+    return decimal_text(F.translate(c, ", \t\u00a0", ""))
 
 
 def first_number(c: Column) -> Column:

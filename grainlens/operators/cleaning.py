@@ -33,7 +33,7 @@ MARKET_TAGS = {
     "secondary_source": "Open data portal",
     "verification_status": "Verified",
     "data_status": "Derived",
-    "notes": "Processed rice market prices and arrivals.",
+    "notes": "One rice record per market and day, from the earliest fetch.",
 }
 
 
@@ -91,11 +91,12 @@ def canonical_state_map(raw_states: DataFrame, lookup: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- market records
 
-def market_fields(records: DataFrame, record_col: str = "record") -> DataFrame:
+def market_fields(records: DataFrame, record_col: str = "record", keep_spelling: bool = False) -> DataFrame:
     """Pull the market fields out of a raw ``map<string,string>`` record.
 
     Keys are trimmed and lower-cased (on a clash the later key wins); each field
-    takes its first non-blank alias. Values stay text, trimmed; blank is null.
+    takes its first non-blank alias. Values stay text; blank is null. They are
+    trimmed unless ``keep_spelling`` asks for them as they came.
 
     Keys are folded once per record; each alias is then found with the native
     ``array_position`` on the reversed key array (so the last clashing key wins).
@@ -105,8 +106,9 @@ def market_fields(records: DataFrame, record_col: str = "record") -> DataFrame:
         "_fk", F.reverse(F.transform(F.map_keys(F.col(record_col)), lambda k: fold_key(k)))
     ).withColumn("_fv", F.reverse(F.map_values(F.col(record_col))))
     value = {k: F.get(F.col("_fv"), F.array_position(F.col("_fk"), k) - 1) for k in keys}
+    text = (lambda v: F.when(blank_to_null(v).isNotNull(), v)) if keep_spelling else blank_to_null
     fields = [
-        F.coalesce(*[blank_to_null(value[a]) for a in aliases]).alias(name)
+        F.coalesce(*[text(value[a]) for a in aliases]).alias(name)
         for name, aliases in MARKET_FIELDS.items()
     ]
     return out.select(*[c for c in records.columns if c != record_col], *fields)
@@ -418,9 +420,9 @@ LAKH = 100_000.0
 
 def _sheet_number(c: Column) -> Column:
     """Cell text to double with commas dropped; anything unparseable is 0."""
-    from grainlens.functions.numbers import nan_to_null
+    from grainlens.functions.numbers import decimal_text
 
-    return F.coalesce(nan_to_null(F.regexp_replace(c, ",", "").try_cast("double")), F.lit(0.0))
+    return F.coalesce(decimal_text(trim_ws(F.translate(c, ",", ""))), F.lit(0.0))
 
 
 def clean_production_sheet(rows: DataFrame, header_rows: int = 7) -> DataFrame:
@@ -491,7 +493,8 @@ def geocode_locations(locations: DataFrame, location_cache: DataFrame, geocoder_
         fold_key(F.col("state")).alias("_sk"), fold_key(F.col("district")).alias("_dk"),
         "cached_at", "latitude", "longitude", "geocoding_name", "geocoding_status",
     ).groupBy("_sk", "_dk").agg(
-        F.min_by(F.struct("latitude", "longitude", "geocoding_name", "geocoding_status"), F.col("cached_at")).alias("_c")
+        # A row without a time still is a hit; it counts as the latest. Equal times go to the smallest values.
+        F.min(F.struct(F.col("cached_at").isNull().alias("undated"), "cached_at", (F.col("geocoding_status") != "Success").alias("missed"), "latitude", "longitude", "geocoding_name", "geocoding_status")).alias("_c")
     )
     home = F.get(F.filter(F.col("results"), lambda c: (c["country_code"] == "IN") | (c["country"] == "India")), 0)
     replies = geocoder_responses.select(

@@ -26,7 +26,7 @@ def resolve_coordinates(locations: DataFrame, location_cache: DataFrame, state_p
         "cached_at", "latitude", "longitude",
     )
     latest = cache.groupBy("_sk", "_dk").agg(
-        F.max_by(F.struct("latitude", "longitude"), F.col("cached_at")).alias("_c")
+        F.max(F.struct("cached_at", "latitude", "longitude")).alias("_c")  # a row without a time counts as the earliest
     )
     centres = state_profile.where(F.col("centre_latitude").isNotNull() & F.col("centre_longitude").isNotNull()).select(
         F.col("state").alias("_cs"), "centre_latitude", "centre_longitude"
@@ -49,8 +49,10 @@ def market_panel(market: DataFrame, weather: DataFrame, coordinates: DataFrame)
     """Left join of market rows to weather on (date, state, district ignoring case and padding).
 
     Coordinates come from the weather row, else from ``coordinates``. Weather is
-    unique per join key, so the join never adds rows.
+    unique per join key, so the join never adds rows. An empty market table is an error.
     """
+    if market.isEmpty():
+        raise ValueError("the market table is empty: there is nothing to build a panel from")
     w = weather.select(
         "date", "state", fold_key(F.col("district")).alias("_dk"),
         F.col("latitude").alias("_wlat"), F.col("longitude").alias("_wlon"), *PANEL_WEATHER,

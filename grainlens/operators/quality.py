@@ -120,7 +120,9 @@ def feed_status(fetch_log: DataFrame, verdicts: DataFrame, market_dates: DataFra
     ``verdicts`` are validate_payloads rows; ``market_dates`` and ``weather_dates``
     give the maximum data date per fetch id.
     """
-    v = verdicts.select("fetch_id", "valid", "delivered")
+    # Anything delivered counts, even payloads without usable content.
+    good = F.col("valid") | ((F.col("reason") == "no_records") & (F.col("delivered") > 0))
+    v = verdicts.select("fetch_id", good.alias("valid"), "delivered")
     log = fetch_log.join(v, "fetch_id", "left")
     order = F.struct("fetched_at", "fetch_id")
     per_feed = log.groupBy("feed").agg(

@@ -8,19 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grainlens.operators import cleaning
 from grainlens.session import new_scratch
-from grainlens.sources.tables import Tables
+from grainlens.sources.tables import SCHEMAS, Tables
 
-_STAGES: dict[tuple[str, str, str], str] = {}
+_STAGES: dict[tuple, str] = {}
+
+
+def input_version(spark: SparkSession, folder: str) -> tuple:
+    """Size, file count and time of change of every landed table, so that a changed input is noticed."""
+    found, conf = [], spark.sparkContext._jsc.hadoopConfiguration()
+    for name in SCHEMAS:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+        files = path.getFileSystem(conf)
+        if files.exists(path):
+            summary = files.getContentSummary(path)
+            found.append((name, summary.getLength(), summary.getFileCount(), files.getFileStatus(path).getModificationTime()))
+    return tuple(found)
 
 
 def stage(spark: SparkSession, folder: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """Write a pipeline stage once per session and input folder, then read it back.
+    """Write a pipeline stage once per session and state of the input folder, then read it back.
 
     The stage is a Parquet table in the shared scratch folder, so later queries
     read it with column pruning and filter pushdown, its lineage is cut, and a
     lost executor never forces the upstream cleaning to run again.
     """
-    key = (spark.sparkContext.applicationId, folder, name)
+    key = (spark.sparkContext.applicationId, folder, name, input_version(spark, folder))
     path = _STAGES.get(key)
     if path is None:
         path = new_scratch(spark, f"stage-{name}")

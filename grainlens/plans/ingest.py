@@ -39,7 +39,7 @@ def run_clean_market_job(spark: SparkSession, folder: str, output: str) -> dict:
 def canonical_state(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw state spelling of the market records with its canonical name."""
     t = Tables(spark, folder)
-    fields = cleaning.market_fields(t.mandi_records.select("fetch_id", "record"))
+    fields = cleaning.market_fields(t.mandi_records.select("fetch_id", "record"), keep_spelling=True)
     raw = fields.select(F.col("state").alias("raw_state"))
     return cleaning.canonical_state_map(raw, common.lookup(spark, folder))
 
@@ -118,7 +118,7 @@ def geocode_locations_job(spark: SparkSession, folder: str) -> DataFrame:
 def run_geocode_locations_job(spark: SparkSession, folder: str, cache_output: str) -> DataFrame:
     """Append newly resolved locations to the cache table and return those still unresolved."""
     resolved = geocode_locations_job(spark, folder)
-    new_rows = resolved.where(F.col("source") == "geocoder").select(
+    new_rows = resolved.where("source = 'geocoder' and geocoding_status = 'Success'").select(
         "state", "district", "latitude", "longitude", "geocoding_name", "geocoding_status",
         F.lit("geocoder").alias("source"), F.current_timestamp().alias("cached_at"),
     )

@@ -48,7 +48,7 @@ def narrow_scope(spark: SparkSession, folder: str) -> DataFrame:
 
 def sync_live(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed market fetches; the final live snapshot."""
-    return run_sync_live(spark, folder, Tables(spark, folder).fetch_log, "mandi_records*.parquet")
+    return run_sync_live(spark, f"{folder}/mandi_records.parquet", Tables(spark, folder).fetch_log)
 
 
 def live_snapshot(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from grainlens.plans.panel import feature_table
 from grainlens.session import new_scratch
 
 KEY = ["date", "state", "district", "market"]
-_MODELS: dict[tuple[str, str], tuple[str, list]] = {}
+_MODELS: dict[tuple, tuple[str, list]] = {}
 
 
 def model_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,8 +27,8 @@ def model_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trained(spark: SparkSession, folder: str) -> tuple[str, list]:
-    """(model folder, summary rows): fits the candidates once per session and folder and saves the winners."""
-    key = (spark.sparkContext.applicationId, folder)
+    """(model folder, summary rows): fits the candidates once per session and state of the folder and saves the winners."""
+    key = (spark.sparkContext.applicationId, folder, common.input_version(spark, folder))
     if key not in _MODELS:
         summary, chosen = boosted.train_horizons(model_rows(spark, folder))
         path = new_scratch(spark, "boosted-models")

@@ -290,7 +290,7 @@ q_allocation as ({_CLEAN_ALLOCATION})"""
 FEED_STATUS_SQL = f"""
 with {MARKET_FIELDS_CTE.strip()},
 verdicts as ({VALIDATE_PAYLOADS_SQL}),
-log as (select f.*, v.valid, v.delivered from fetch_log f left join verdicts v using (fetch_id)),
+log as (select f.*, v.valid or (v.reason = 'no_records' and v.delivered > 0) as valid, v.delivered from fetch_log f left join verdicts v using (fetch_id)),
 market_dates as (select fetch_id, max({date_sql('arrival_date')}) as max_date from market_fields group by 1),
 weather_dates as (
     select fetch_id, max(case when regexp_full_match(t, '\\d{{4}}-\\d{{2}}-\\d{{2}}') then try_strptime(t, '%Y-%m-%d')::date end)

@@ -103,7 +103,7 @@ market as (
         w.arrival_mt as arrival_mt, coalesce(w.arrival_unit, 'Tonnes') as arrival_unit,
         w.min_price as min_price, w.max_price as max_price, w.price_rs_per_qtl as price_rs_per_qtl,
         'Market price feed' as primary_source, 'Open data portal' as secondary_source, 'Verified' as verification_status,
-        'Derived' as data_status, 'Processed rice market prices and arrivals.' as notes,
+        'Derived' as data_status, 'One rice record per market and day, from the earliest fetch.' as notes,
         coalesce(w.price_rs_per_qtl <= 500, false) or coalesce(w.price_rs_per_qtl >= 15000, false)
             or coalesce(w.min_price > w.max_price, false) or coalesce(w.arrival_mt < 0, false) as is_suspicious
     from first_rows
@@ -114,10 +114,19 @@ CLEAN_MARKET_SQL = CLEAN_MARKET_CTE + "select * from market"
 
 CANONICAL_STATE_SQL = f"""
 with {STATE_LOOKUP_CTE.strip()},
-{MARKET_FIELDS_CTE.strip()}
-select raw_state, case when raw_state is null then 'Unknown' else coalesce(l.canonical_state, raw_state) end as state
-from (select distinct state as raw_state from market_fields) r
-left join state_lookup l on l.name_key = lower(r.raw_state)
+raw_states as (
+    select distinct coalesce(case when trim(a, {WS}) <> '' then a end, case when trim(b, {WS}) <> '' then b end, case when trim(c, {WS}) <> '' then c end) as raw_state
+    from (
+        select fv[list_position(fk, 'state')] as a, fv[list_position(fk, 'state_name')] as b, fv[list_position(fk, 'state_title')] as c
+        from (
+            select list_reverse(list_transform(map_keys(record), lambda k: lower(trim(k, {WS})))) as fk, list_reverse(map_values(record)) as fv
+            from mandi_records
+        )
+    )
+)
+select raw_state, case when raw_state is null then 'Unknown' else coalesce(l.canonical_state, trim(raw_state, {WS})) end as state
+from raw_states r
+left join state_lookup l on l.name_key = lower(trim(r.raw_state, {WS}))
 """
 
 

@@ -32,11 +32,14 @@ def build_session(app: str = "grainlens", master: str | None = None, conf: dict
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none (a local test run) a fresh temporary folder is
-    created and registered as the checkpoint directory.
+    When a local session has none (a test run) a fresh temporary folder is
+    created and registered as the checkpoint directory. On a cluster, whose
+    machines don't share such a folder, that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         root = tempfile.mkdtemp(prefix="grainlens-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -37,6 +37,12 @@ def test_parse_number(spark):
     assert _one(spark, parse_number, "") is None
 
 
+def test_parse_number_takes_decimal_text_only(spark):
+    for text in ("3000d", "3000F", "0x1p3", "Infinity", "1e999", "12 t"):
+        assert _one(spark, parse_number, text) is None
+    assert [_one(spark, parse_number, x) for x in ("-.5", "1e3", "+7.")] == [-0.5, 1000.0, 7.0]
+
+
 def test_first_number(spark):
     assert _one(spark, first_number, "Rs 3,450/-") == 3450.0
     assert _one(spark, first_number, "-3450") == -3450.0
