@@ -110,11 +110,11 @@ def _piece_table(data: bytes, split: str) -> PieceTable:
     """Kept between the tasks of a Python worker, so that each encodes a word once."""
     bpe, find = Bpe(read_ranks(data)), regex.compile(split).findall
 
-    @lru_cache(maxsize=1 << 17)
+    @lru_cache(maxsize=1 << 16)
     def ids(match: str) -> list[int]:
         return [bpe.ranks[t] for t in bpe.encode(match.encode())]
 
-    return PieceTable(lambda pieces: [[x for match in find(p) for x in ids(match)] for p in pieces], most=1_000_000)
+    return PieceTable(lambda pieces: [[x for match in find(p) for x in ids(match)] for p in pieces])
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], data: bytes, split: str) -> Iterator[pa.RecordBatch]:

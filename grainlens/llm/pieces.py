@@ -9,8 +9,8 @@ import numpy as np
 
 from grainlens.llm.arrow import ragged
 
-# Pieces that a task remembers; beyond it the table starts anew.
-MOST_PIECES = 600_000
+# Pieces that a Python worker remembers, about 80 MB; beyond it the table starts anew. Most pieces of a text are common or new, so more gain little.
+MOST_PIECES = 300_000
 
 # A space between two characters that aren't white space: byte-level BPE starts a new match at each.
 _BREAK = re.compile(r"(?<=\S) (?=\S)")
@@ -43,8 +43,8 @@ class PieceTable:
     Right for tokenizers that never join across a space between two words, and keep that space with the word after it.
     """
 
-    def __init__(self, encode_many: Callable[[list[str]], list[list[int]]], most: int = MOST_PIECES) -> None:
-        self.encode_many, self.most = encode_many, most
+    def __init__(self, encode_many: Callable[[list[str]], list[list[int]]]) -> None:
+        self.encode_many = encode_many
         self._restart()
 
     def _restart(self) -> None:
@@ -52,7 +52,7 @@ class PieceTable:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and how many each text has."""
-        if len(self.places) > self.most:
+        if len(self.places) > MOST_PIECES:
             self._restart()
         places, find, used = self.places, self.places.__getitem__, []
         for text in texts:
