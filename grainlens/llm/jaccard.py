@@ -26,7 +26,7 @@ from grainlens.llm.graph import components
 PART_SHINGLES = 2_000_000
 # Smallest hashes of a set that stand for it in a first comparison, and the share of them that similar sets have in
 # common. With a similarity of 0.8 or more, fewer are in common with a probability below 1e-12; up to SAMPLE shingles the sample is the set.
-SAMPLE, CLOSE = 64, 0.35
+SAMPLE, CLOSE = 128, 0.5
 # Expected cost, in index entries, of a key made of a segment with 0, 1, 2, ... shingles: unrelated sets share those.
 LIGHT_COST = (2000.0, 60.0, 4.0)
 
@@ -58,7 +58,7 @@ def similar_documents(docs: DataFrame, width: int = 5, similarity: tuple[int, in
     pairs = found.where("a is not null").select("a", "b").distinct()
     for side in ("a", "b"):
         pairs = pairs.join(copies.select(F.col("doc_id").alias(side), "first"), side, "left").withColumn(side, F.coalesce("first", side)).drop("first")
-    families = _with_roots(components(_refined(_with_roots(components(pairs)), sets)))
+    families = _with_roots(components(_refined(_with_roots(components(pairs)), sets, similarity)))
     links = _verified(docs, families, sets, width, similarity)
     classes = components(links.unionByName(copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))))
     return sets.join(classes, sets.doc_id == classes.id, "left").select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
@@ -215,11 +215,11 @@ def _candidates(table: pa.Table) -> pa.Table:
     return pa.concat_tables([docs.select(schema.names), pa.Table.from_batches([_batch(schema, len(a), pairs)])])
 
 
-def _refined(families: DataFrame, sets: DataFrame) -> DataFrame:
+def _refined(families: DataFrame, sets: DataFrame, similarity: tuple[int, int]) -> DataFrame:
     """Split families, whose members may share only a passage, by the samples of their sets."""
     samples = sets.where("sample is not null").select(F.col("doc_id").alias("id"), "sample")
     dealt = _dealt(families.join(samples, "id").withColumn("weight", F.lit(SAMPLE)), ["id", "sample"])
-    return dealt.groupBy("component", "low", "high").applyInArrow(_close, "a long, b long")
+    return dealt.groupBy("component", "low", "high").applyInArrow(lambda table: _close(table, similarity), "a long, b long")
 
 
 def _verified(docs: DataFrame, families: DataFrame, sets: DataFrame, width: int, similarity: tuple[int, int]) -> DataFrame:
@@ -238,9 +238,10 @@ def _dealt(members: DataFrame, columns: list[str]) -> DataFrame:
     return pairs.select(*columns, "component", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
 
 
-def _close(table: pa.Table) -> pa.Table:
+def _close(table: pa.Table, similarity: tuple[int, int]) -> pa.Table:
+    share = CLOSE * similarity[0] / similarity[1]  # of a set's own sample, as the similar set may be smaller
     sets = [np.frombuffer(x, np.uint32) for x in table["sample"].to_pylist()]
-    return _forest(table["id"], sets, lambda n: np.ceil(CLOSE * CLOSE * n), lambda shared, a, b: shared >= CLOSE * np.minimum(a, b))
+    return _forest(table["id"], sets, lambda n: np.ceil(share * n), lambda shared, a, b: shared >= CLOSE * np.minimum(a, b))
 
 
 def _links(table: pa.Table, width: int, similarity: tuple[int, int]) -> pa.Table:
