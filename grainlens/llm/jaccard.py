@@ -246,7 +246,7 @@ def _close(table: pa.Table, similarity: tuple[int, int]) -> pa.Table:
 
 def _links(table: pa.Table, width: int, similarity: tuple[int, int]) -> pa.Table:
     p, q = similarity
-    sets = shingle_sets(octets(table["text"].combine_chunks()), width)
+    sets = [own for batch in slices(table.select(["text"]).combine_chunks().to_batches()) for own in shingle_sets(octets(batch.column("text")), width)]
     return _forest(table["id"], sets, lambda n: -(-n * p // q), lambda shared, a, b: q * shared >= p * (a + b - shared))
 
 
