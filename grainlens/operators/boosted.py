@@ -45,6 +45,14 @@ def usable_features(train: DataFrame, features: list[str]) -> list[str]:
     return [c for c in features if counts[c] > 0]
 
 
+def imputed(train: DataFrame, features: list[str], keys: list[str]) -> DataFrame:
+    """Keys and usable features of the training rows as doubles, with missing values replaced by the column's mean."""
+    values = prepare(train, features).select(*keys, *[F.nanvl(F.col(c), F.lit(None).cast("double")).alias(c) for c in features])
+    means = values.agg(*[F.avg(c).alias(c) for c in features]).first().asDict()
+    known = {c: mean for c, mean in means.items() if mean is not None}
+    return values.select(*keys, *known).fillna(known)
+
+
 def prepare(df: DataFrame, features: list[str]) -> DataFrame:
     return df.withColumns({c: F.col(c).cast("double") for c in features})
 
@@ -67,7 +75,8 @@ def train_horizons(rows: DataFrame, horizons=HORIZONS, candidates=CANDIDATES, th
     """Fit every (horizon, candidate) and choose per horizon.
 
     ``rows`` carries ``split``, ``price_target_hd`` and the feature columns.
-    Returns (summary rows, {horizon: (PipelineModel, feature list)}).
+    Returns (summary rows, {horizon: (PipelineModel, feature list)}). A horizon without
+    training rows has no model and null settings in its summary row.
     """
     features = candidate_features(rows)
     work = []
@@ -103,6 +112,7 @@ def train_horizons(rows: DataFrame, horizons=HORIZONS, candidates=CANDIDATES, th
         fits = sorted((r for r in results if r[0] == h), key=lambda r: r[1])
         scored = [r for r in fits if r[2] is not None]
         if not scored:
+            summary.append((f"{h}d", None, None, None, None, n_train, n_valid))
             continue
         best = min(scored, key=lambda r: (math.inf if r[3] is None else r[3], r[1]))
         trees, rate, depth = candidates[best[1]]

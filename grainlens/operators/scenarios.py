@@ -63,7 +63,7 @@ def shock_trajectories(latest: DataFrame, shocks=(0.18,), defaults=TRAJECTORY_DE
     base = _baseline(F.col(price), defaults)
     worst = _worst(base)
     pts = [F.struct(F.lit("baseline").alias("trajectory"), F.lit(h).alias("step"), base[h].alias("price")) for h in STEPS]
-    pts += [F.struct(F.lit("worst_case").alias("trajectory"), F.lit(h).alias("step"), worst[h].alias("price")) for h in STEPS]
+    pts += [F.struct(F.lit("worst case").alias("trajectory"), F.lit(h).alias("step"), worst[h].alias("price")) for h in STEPS]
     out = df.select(*SERIES, "shock", F.inline(F.array(*pts)))
     return out.select(*SERIES, "shock", "trajectory", "step", round_even(F.col("price"), 2).alias("price"))
 
@@ -88,7 +88,7 @@ def release_range_expr(p: Column, ceiling: float = CEILING, stock: float = STOCK
 
 def release_range(trajectories: DataFrame, ceiling: float = CEILING, stock: float = STOCK) -> DataFrame:
     """Per worst-case step-30 price: excess, minimum, optimal and maximum release, remaining reserve, alert."""
-    p30 = trajectories.where((F.col("trajectory") == "worst_case") & (F.col("step") == 30))
+    p30 = trajectories.where((F.col("trajectory") == "worst case") & (F.col("step") == 30))
     cols = release_range_expr(F.col("price"), ceiling, stock)
     return p30.select(*SERIES, "shock", *[v.alias(k) for k, v in cols.items()])
 
@@ -100,7 +100,7 @@ def mitigate_expr(price: Column, release: Column, step: Column) -> Column:
 
 def mitigated_prices(trajectories: DataFrame, ranges: DataFrame) -> DataFrame:
     """Worst-case prices after the optimal release, with step-dependent effect and a floor of 1800."""
-    worst = trajectories.where(F.col("trajectory") == "worst_case")
+    worst = trajectories.where(F.col("trajectory") == "worst case")
     j = worst.join(ranges.select(*SERIES, "shock", "optimal_release_mt"), [*SERIES, "shock"])
     return j.select(*SERIES, "shock", "step", mitigate_expr(F.col("price"), F.col("optimal_release_mt"), F.col("step")).alias("mitigated_price"))
 

@@ -91,8 +91,7 @@ def prefer_live(spark: SparkSession, folder: str) -> DataFrame:
 
 def _places(spark: SparkSession, folder: str) -> DataFrame:
     live = _live_canonical(spark, folder).select("state", "district", "market")
-    warn = classify_warnings(spark, folder).select("state", "district", "market")
-    return live.unionByName(warn).select(
+    return live.unionByName(_locations(spark, folder)).select(
         "state", trim_ws(F.col("district")).alias("district"), trim_ws(F.col("market")).alias("market")
     )
 

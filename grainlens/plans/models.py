@@ -45,29 +45,23 @@ def train_boosted(spark: SparkSession, folder: str) -> DataFrame:
 
 def _horizons(spark: SparkSession, folder: str) -> list[int]:
     _, summary = trained(spark, folder)
-    return [int(s[0][:-1]) for s in summary]
+    return [int(s[0][:-1]) for s in summary if s[1] is not None]
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Model input columns per horizon, in vector order, with the training-row mean used to impute them."""
-    path, _ = trained(spark, folder)
-    parts = []
-    for h in _horizons(spark, folder):
-        model, feats = boosted.load_model(path, h)
-        surrogate = model.stages[0].surrogateDF.collect()[0].asDict()
-        parts.extend((f"{h}d", i, c, float(surrogate[c])) for i, c in enumerate(feats))
-    return spark.createDataFrame(parts, "forecast_horizon string, position int, feature string, impute_value double")
+    """The training rows with every model input column, missing values replaced by the column's training mean."""
+    rows = model_rows(spark, folder)
+    return boosted.imputed(rows.where(F.col("split") == "train"), boosted.candidate_features(rows), KEY)
 
 
 def score_boosted(spark: SparkSession, folder: str) -> DataFrame:
-    """Every feature-table row scored by each reloaded horizon model."""
+    """Every feature-table row scored by each reloaded horizon model; no rows for a horizon without a model."""
     path, _ = trained(spark, folder)
     rows = model_rows(spark, folder)
-    out = None
+    out = rows.where("false").select(*KEY, F.lit("").alias("forecast_horizon"), F.lit(None).cast("double").alias("predicted_price"))
     for h in _horizons(spark, folder):
         model, feats = boosted.load_model(path, h)
-        s = boosted.score(rows, model, feats, h, KEY)
-        out = s if out is None else out.unionByName(s)
+        out = out.unionByName(boosted.score(rows, model, feats, h, KEY))
     return out
 
 
@@ -240,6 +234,7 @@ def explain_and_allocate(spark: SparkSession, folder: str, output: str | None =
         "local_explanations": local_explanations(spark, folder),
         "state_priority": al.priority_ranking(pressure),
         "recommendations": ledger.select(*al.LEDGER_COLUMNS),
+        "release_totals": al.ledger_totals(ledger),
         "scenario_comparison": al.compare_scenarios(ledger),
         "sensitivity": al.sensitivity(pressure, profile),
     })

@@ -92,10 +92,13 @@ def warning_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """Market rows with split, targets, rolling statistics, returns and spike score.
 
     All window columns share one series window, so Spark plans a single
-    exchange and sort for them.
+    exchange and sort for them. A written stage: thresholds, warnings and their
+    evaluation read the same columns.
     """
-    m = feat.chronological_split(_market(spark, folder))
-    m = feat.forecast_targets(m)
-    m = feat.price_rolling(m, means=(30,), stds=(30,))
-    m = feat.return_volatility(m)
-    return feat.spike_score(m)
+    def build():
+        m = feat.chronological_split(_market(spark, folder))
+        m = feat.forecast_targets(m)
+        m = feat.price_rolling(m, means=(30,), stds=(30,))
+        m = feat.return_volatility(m)
+        return feat.spike_score(m)
+    return common.stage(spark, folder, "warning_inputs", build)

@@ -40,19 +40,19 @@ select state, unit_cost, gain, recommended_release_mt from alloc"""
 COMPARE_SCENARIOS_SQL = PRESSURE_CTE + ALLOCATION_CTES + """
 select scenario, total_released_mt, total_transport_cost_rs, 135000.0::double - total_released_mt as remaining_stock_mt, risk_level
 from (
-    select 'No Intervention' as scenario, 0.0::double as total_released_mt, 0.0::double as total_transport_cost_rs, 'HIGH' as risk_level
+    select 'No intervention' as scenario, 0.0::double as total_released_mt, 0.0::double as total_transport_cost_rs, 'HIGH' as risk_level
     union all
-    select 'Moderate Intervention', coalesce(sum(round_even(recommended_release_mt * 0.5, 2)), 0.0),
+    select 'Moderate', coalesce(sum(round_even(recommended_release_mt * 0.5, 2)), 0.0),
         coalesce(sum(round_even(transportation_cost_rs * 0.5, 2)), 0.0), 'MEDIUM' from ledger
     union all
-    select 'Optimized Allocation', coalesce(sum(recommended_release_mt), 0.0), coalesce(sum(transportation_cost_rs), 0.0), 'LOW'
+    select 'Optimized', coalesce(sum(recommended_release_mt), 0.0), coalesce(sum(transportation_cost_rs), 0.0), 'LOW'
     from ledger
 )"""
 
 SENSITIVITY_SQL = PRESSURE_CTE + """,
 variations(variation, o, stock_multiplier, transport_cost_multiplier, price_pressure_multiplier) as (values
-    ('Base Case', 0, 1.0, 1.0, 1.0), ('Stock -10%', 1, 0.9, 1.0, 1.0), ('Stock +10%', 2, 1.1, 1.0, 1.0),
-    ('Transport Cost +20%', 3, 1.0, 1.2, 1.0), ('Price Pressure +10%', 4, 1.0, 1.0, 1.1)
+    ('base', 0, 1.0, 1.0, 1.0), ('stock x 0.9', 1, 0.9, 1.0, 1.0), ('stock x 1.1', 2, 1.1, 1.0, 1.0),
+    ('freight x 1.2', 3, 1.0, 1.2, 1.0), ('score x 1.1', 4, 1.0, 1.0, 1.1)
 ),
 v_in as (
     select v.*, p.state, p.estimated_need_mt, 135000.0 * v.stock_multiplier as stock,
@@ -89,10 +89,10 @@ traj as (
     from base, unnest([
         {{'trajectory': 'baseline', 'step': 0, 'price': p}}, {{'trajectory': 'baseline', 'step': 7, 'price': b7}},
         {{'trajectory': 'baseline', 'step': 15, 'price': b15}}, {{'trajectory': 'baseline', 'step': 30, 'price': b30}},
-        {{'trajectory': 'worst_case', 'step': 0, 'price': 1.02 * p}},
-        {{'trajectory': 'worst_case', 'step': 7, 'price': b7 * (1 + shock * 0.7)}},
-        {{'trajectory': 'worst_case', 'step': 15, 'price': b15 * (1 + shock * 0.9)}},
-        {{'trajectory': 'worst_case', 'step': 30, 'price': b30 * (1 + shock * 1.1)}}
+        {{'trajectory': 'worst case', 'step': 0, 'price': 1.02 * p}},
+        {{'trajectory': 'worst case', 'step': 7, 'price': b7 * (1 + shock * 0.7)}},
+        {{'trajectory': 'worst case', 'step': 15, 'price': b15 * (1 + shock * 0.9)}},
+        {{'trajectory': 'worst case', 'step': 30, 'price': b30 * (1 + shock * 1.1)}}
     ]) as u(t)
 ),
 ranges as (
@@ -102,7 +102,7 @@ ranges as (
         101250.0::double as maximum_release_mt,
         135000.0 - round_even(least(101250.0, greatest(0.0, (price - 0.95 * 3300.0) / 35.0 * 1000)), 0) as remaining_reserve_mt,
         price > 3300.0 as alert
-    from traj where trajectory = 'worst_case' and step = 30
+    from traj where trajectory = 'worst case' and step = 30
 )"""
 
 _TRAJ = _LATEST.format(d7=1.04, d15=1.08, d30=1.12, shock=0.18)
@@ -119,7 +119,7 @@ _MITIGATE = "round_even(greatest(1800.0, {p} - {x} / 1000 * 35.0 * case {s} when
 MITIGATED_PRICES_SQL = PRESSURE_CTE + _TRAJ + f"""
 select t.state, t.district, t.market, t.shock, t.step, {_MITIGATE.format(p='t.price', x='r.optimal_release_mt', s='t.step')} as mitigated_price
 from traj t join ranges r using (state, district, market, shock)
-where t.trajectory = 'worst_case'"""
+where t.trajectory = 'worst case'"""
 
 SPLIT_RELEASE_SQL = PRESSURE_CTE + _TRAJ + """,
 parts as (

@@ -36,9 +36,8 @@ def warning_thresholds_approx(spark: SparkSession, folder: str) -> DataFrame:
 def warnings_with_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """Classified warnings plus the split and 7-row-ahead price, for evaluation."""
     rows = _stand_in_forecasts(warning_inputs(spark, folder))
-    w = alerts.classify_warnings(rows, thresholds_from(rows))
-    extra = rows.select(*KEY, "split", F.col("price_target_7d").alias("future_price"))
-    return w.join(extra, KEY)
+    rows = rows.withColumn("future_price", F.col("price_target_7d"))
+    return alerts.classify_warnings(rows, thresholds_from(rows), keep=("split", "future_price"))
 
 
 def classify_warnings(spark: SparkSession, folder: str) -> DataFrame:

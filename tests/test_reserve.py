@@ -50,8 +50,8 @@ def test_sensitivity_variations(spark):
     assert len(rows) == 5
     assert all(r["total_released_mt"] == 20000.0 for r in rows)
     freight = {r["variation"]: r["total_transport_cost_rs"] for r in rows}
-    assert freight["Base Case"] == pytest.approx(16125000.0)
-    assert freight["Transport Cost +20%"] == pytest.approx(19350000.0)
+    assert freight["base"] == pytest.approx(16125000.0)
+    assert freight["freight x 1.2"] == pytest.approx(19350000.0)
 
 
 def _latest(spark, price, f7=None, f15=None, f30=None):
@@ -62,7 +62,7 @@ def _latest(spark, price, f7=None, f15=None, f30=None):
 def test_shock_trajectories_defaults(spark):
     t = sc.shock_trajectories(_latest(spark, 3000.0), shocks=(0.20,)).collect()
     base = {r["step"]: r["price"] for r in t if r["trajectory"] == "baseline"}
-    worst = {r["step"]: r["price"] for r in t if r["trajectory"] == "worst_case"}
+    worst = {r["step"]: r["price"] for r in t if r["trajectory"] == "worst case"}
     assert base == {0: 3000.0, 7: 3120.0, 15: 3240.0, 30: 3360.0}
     assert worst == {0: 3060.0, 7: 3556.8, 15: 3823.2, 30: 4099.2}
 
