@@ -11,10 +11,11 @@ control bytes, and the length of the data (uint64) with the data.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
-from typing import BinaryIO
+from typing import TYPE_CHECKING, BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,15 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from grainlens.llm.arrow import map_batches, octets, shuffle_partitions, slices, written
 from grainlens.llm.pieces import PieceTable
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 MAGIC = 0x314B4C42444B4F54
 _LENGTHS = np.array([[(c >> 2 * i & 3) + 1 for i in range(4)] for c in range(256)], np.uint8)
+# A Latin word and the marks after it: byte-level BPE splits such a piece between the two and nowhere else.
+_PLAIN = re.compile(r"( ?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+)([.,;:!?]{0,3})")
+# Byte-level vocabularies spell white space, control bytes and the soft hyphen with the characters from 256 on, in order.
+_SPELLED = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 _FILES = "path string, part int, blocks int, documents long, n_tokens long"
 
 
@@ -98,8 +106,26 @@ def _piece_table(model: str) -> PieceTable:
     """Kept between the tasks of a Python worker, so that each encodes a word once."""
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(model)
-    return PieceTable(lambda pieces: [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
+    return PieceTable(_WordEncoder(Tokenizer.from_str(model)))
+
+
+class _WordEncoder:
+    """Ids of each piece. Plain words go straight to the tokenizer's BPE model, which takes half the time."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer, self.merge = tokenizer, tokenizer.model.tokenize
+        self.match = _PLAIN.fullmatch if tokenizer.normalizer is None else lambda piece: None
+        self.marks: dict[str, list[int]] = {"": []}
+
+    def __call__(self, pieces: list[str]) -> list[list[int]]:
+        found = [self.match(p) for p in pieces]
+        others = iter(self.tokenizer.encode_batch_fast([p for p, m in zip(pieces, found, strict=True) if not m], add_special_tokens=False))
+        return [self._plain(*m.groups()) if m else next(others).ids for m in found]
+
+    def _plain(self, word: str, marks: str) -> list[int]:
+        if marks not in self.marks:
+            self.marks[marks] = [t.id for t in self.merge(marks)]
+        return [t.id for t in self.merge(word.encode().decode("latin-1").translate(_SPELLED))] + self.marks[marks]
 
 
 def _write_file(batches: Iterator[pa.RecordBatch], model: str, folder: str, end_id: int) -> Iterator[pa.RecordBatch]:

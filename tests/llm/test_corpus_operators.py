@@ -149,6 +149,9 @@ def test_token_files_hold_all_documents_in_order(spark, tmp_path):
     from tokenizers import Tokenizer
 
     path, texts = os.path.join(TOKENIZERS, "byte_bpe_50k.json"), sentences(7)
+    draw = random.Random(8)
+    parts = ["Word", "naïve", "ŉa", "ɏ", "µ", "×", "÷", "\u00ad", " ", " ", "  ", "\n", ".", ",", "?!", "....", "'s", "7", "中", "<|endoftext|>"]
+    texts += [(len(texts) + i, "".join(draw.choices(parts, k=15))) for i in range(300)]
     files = token_files.write_corpus(rows(spark, texts[::-1]), path, f"file://{tmp_path}/corpus")
     found = {r.doc_id: (r.start, r.ids) for r in token_files.read_corpus(spark, files).collect()}
     library, start = Tokenizer.from_file(path), 0
