@@ -157,12 +157,13 @@ def validate_payloads(fetch_log: DataFrame, mandi_records: DataFrame, weather_pa
 
 
 def market_candidates(
-    mandi_records: DataFrame, verdicts: DataFrame, lookup: DataFrame, commodity: str = "rice",
+    mandi_records: DataFrame, verdicts: DataFrame, lookup: DataFrame, commodity: str | Column = "rice",
     fetch_log: DataFrame | None = None,
 ) -> DataFrame:
     """Typed market rows of valid fetches before deduplication, with drop reasons.
 
     ``_drop`` is ``other_commodity``, ``bad_date`` or null for rows that are kept.
+    ``commodity`` is a name, which records without one count as too, or a condition on the column ``commodity``.
     ``fetch_log`` (one verdict per log row) bounds the verdict table's size for
     the broadcast check, so the verdicts are computed only inside the join.
     """
@@ -170,7 +171,7 @@ def market_candidates(
     rows = market_fields(spread(mandi_records.select("fetch_id", "position", "record"))).join(
         broadcast_if_small(valid, bound=fetch_log), "fetch_id", "inner"
     )
-    is_commodity = F.coalesce(F.lower(F.col("commodity")) == commodity.lower(), F.lit(True))
+    is_commodity = commodity if isinstance(commodity, Column) else F.coalesce(F.lower(F.col("commodity")) == commodity.lower(), F.lit(True))
     date = parse_market_date(F.col("arrival_date"))
     rows = rows.withColumn("date", date).withColumn(
         "_drop",
@@ -425,23 +426,30 @@ def _sheet_number(c: Column) -> Column:
     return F.coalesce(decimal_text(trim_ws(F.translate(c, ",", ""))), F.lit(0.0))
 
 
-def clean_production_sheet(rows: DataFrame, header_rows: int = 7) -> DataFrame:
-    """Production table from workbook rows: fill merged labels, unpivot five years, convert lakh units.
+def sheet_labels(rows: DataFrame, header_rows: int = 7) -> DataFrame:
+    """Workbook rows below the header as ``file, row_no, crop, state, season, cells``, none dropped.
 
-    Rows with ``row_no >= header_rows`` are data. Crop and state carry down within
-    a file (one file is one workbook, so the fill window is workbook-sized).
-    A data row left without a state raises an error.
+    Merged crop and state labels are carried down within their file (one file is one workbook, so the
+    window is workbook-sized); ``cells`` are those after the three labels.
     """
     from grainlens.functions.text import scrub_label
     from grainlens.operators.panel import fill_down
 
+    cells = F.coalesce("cells", F.array().cast("array<string>"))
     data = rows.where(F.col("row_no") >= header_rows).select(
-        "file", "row_no", "cells",
-        scrub_label(F.get(F.col("cells"), 0)).alias("crop"),
-        scrub_label(F.get(F.col("cells"), 1)).alias("state"),
-        scrub_label(F.get(F.col("cells"), 2)).alias("season"),
+        "file", "row_no",
+        *[scrub_label(F.get(cells, i)).alias(name) for i, name in enumerate(("crop", "state", "season"))],
+        F.slice(cells, 4, F.size(cells)).alias("cells"),
     )
-    data = fill_down(data, ["crop", "state"], "file", "row_no")
+    return fill_down(data, ["crop", "state"], "file", "row_no")
+
+
+def clean_production_sheet(rows: DataFrame, header_rows: int = 7) -> DataFrame:
+    """Production table from workbook rows: fill merged labels, unpivot five years, convert lakh units.
+
+    Rows with ``row_no >= header_rows`` are data. A data row left without a state raises an error.
+    """
+    data = sheet_labels(rows, header_rows)
     keep = (
         F.col("season").isNotNull()
         & (F.lower(F.col("season")) != "total")
@@ -454,9 +462,9 @@ def clean_production_sheet(rows: DataFrame, header_rows: int = 7) -> DataFrame:
     years = F.array(*[
         F.struct(
             F.lit(fy).alias("financial_year"),
-            _sheet_number(F.get(F.col("cells"), 3 + i)).alias("area"),
-            _sheet_number(F.get(F.col("cells"), 8 + i)).alias("production"),
-            _sheet_number(F.get(F.col("cells"), 13 + i)).alias("yield_kg_ha"),
+            _sheet_number(F.get(F.col("cells"), i)).alias("area"),
+            _sheet_number(F.get(F.col("cells"), 5 + i)).alias("production"),
+            _sheet_number(F.get(F.col("cells"), 10 + i)).alias("yield_kg_ha"),
         )
         for i, fy in enumerate(FINANCIAL_YEARS)
     ])
@@ -516,6 +524,24 @@ def geocode_locations(locations: DataFrame, location_cache: DataFrame, geocoder_
     )
 
 
+def new_cache_rows(locations: DataFrame, location_cache: DataFrame, geocoder_responses: DataFrame) -> DataFrame:
+    """Cache rows for places that the cache lacks and the geocoder has answered for.
+
+    The latest reply decides: its first candidate in the home country gives Success,
+    and none gives Not_Found without coordinates. Places that differ only in case or
+    padding share one row. Places without a reply give none, so they are asked for again.
+    """
+    keys = [fold_key(F.col("state")).alias("_sk"), fold_key(F.col("district")).alias("_dk")]
+    missed = geocode_locations(locations, location_cache, geocoder_responses).where("source = 'geocoder'")
+    answered = geocoder_responses.select(*keys).distinct()
+    first = missed.groupBy(*keys).agg(F.min(F.struct("state", "district", "latitude", "longitude", "geocoding_name", "geocoding_status")).alias("_r"))
+    return first.join(answered, ["_sk", "_dk"], "left_semi").select(
+        "_r.state", "_r.district", "_r.latitude", "_r.longitude",
+        F.when(F.col("_r.geocoding_status") == "Success", F.col("_r.geocoding_name")).otherwise(F.col("_r.district")).alias("geocoding_name"),
+        "_r.geocoding_status", F.lit("geocoder").alias("source"),
+    )
+
+
 def geocode_audit(location_cache: DataFrame) -> DataFrame:
     """Counts of cached locations, those with a Success row and those only Not_Found."""
     per_loc = location_cache.groupBy(fold_key(F.col("state")), fold_key(F.col("district"))).agg(

@@ -85,6 +85,11 @@ def run_clean_production_workbook(spark: SparkSession, folder: str, output: str)
     return spark.read.parquet(output).count()
 
 
+def fill_down(spark: SparkSession, folder: str) -> DataFrame:
+    """Every data row of the workbooks with the crop and state its merged cells stand for."""
+    return cleaning.sheet_labels(Tables(spark, folder).production_sheet)
+
+
 def clean_procurement(spark: SparkSession, folder: str) -> DataFrame:
     """Procurement records with canonical state, recomputed value and flags."""
     return cleaning.clean_procurement(Tables(spark, folder).procurement_records, common.lookup(spark, folder))
@@ -115,15 +120,15 @@ def geocode_locations_job(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.geocode_locations(market_locations(spark, folder), t.location_cache, t.geocoder_responses)
 
 
-def run_geocode_locations_job(spark: SparkSession, folder: str, cache_output: str) -> DataFrame:
-    """Append newly resolved locations to the cache table and return those still unresolved."""
-    resolved = geocode_locations_job(spark, folder)
-    new_rows = resolved.where("source = 'geocoder' and geocoding_status = 'Success'").select(
-        "state", "district", "latitude", "longitude", "geocoding_name", "geocoding_status",
-        F.lit("geocoder").alias("source"), F.current_timestamp().alias("cached_at"),
-    )
-    new_rows.write.mode("append").parquet(cache_output)
-    return resolved.where(F.col("geocoding_status") != "Success")
+def update_location_cache(spark: SparkSession, folder: str) -> DataFrame:
+    """Cache rows that geocoder replies give for market districts the cache lacks."""
+    t = Tables(spark, folder)
+    return cleaning.new_cache_rows(market_locations(spark, folder), t.location_cache, t.geocoder_responses)
+
+
+def run_update_location_cache(spark: SparkSession, folder: str, cache_output: str) -> None:
+    """Append the new rows to the cache table at ``cache_output``."""
+    update_location_cache(spark, folder).withColumn("cached_at", F.current_timestamp()).write.mode("append").parquet(cache_output)
 
 
 def resolve_coordinates(spark: SparkSession, folder: str) -> DataFrame:
