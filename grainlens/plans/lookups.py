@@ -15,8 +15,9 @@ from grainlens.operators.features import SERIES
 from grainlens.plans import common
 from grainlens.plans.ingest import resolve_coordinates
 from grainlens.plans.warnings import classify_warnings
+from grainlens.session import new_scratch
 from grainlens.sources.tables import Tables
-from grainlens.streaming.sync import LIVE_COLUMNS, latest_snapshot, normalize_live, sync_live as run_sync_live
+from grainlens.streaming.sync import LIVE_COLUMNS, latest_snapshot, normalize_live, run_sync, sync_live as run_sync_live
 
 HORIZON_STEPS = (7, 15, 30)
 
@@ -51,6 +52,12 @@ def sync_live(spark: SparkSession, folder: str) -> DataFrame:
     return run_sync_live(spark, f"{folder}/mandi_records.parquet", Tables(spark, folder).fetch_log)
 
 
+def sync_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the landed market fetches; what each of them did to the live snapshot."""
+    root = new_scratch(spark, "live-history")
+    return run_sync(spark, f"{folder}/mandi_records.parquet", Tables(spark, folder).fetch_log, root, f"{root}/_checkpoint").history(spark)
+
+
 def live_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The live snapshot (same result as the streaming refresh, computed as a batch plan)."""
     t = Tables(spark, folder)
