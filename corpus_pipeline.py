@@ -3,6 +3,7 @@
 Every stage is a function ``(spark, docs, folder) -> DataFrame``. Its result is written as
 Parquet and read back as the next stage's documents, so a lost executor never
 repeats an earlier stage. All stages but the last return the columns of ``docs``.
+Stages judge rows, not ids: rows may share a doc_id or have none.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from grainlens.llm.arrow import written
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are in none of the languages that the labelled documents are in."""
-    rejected = language.identify_language(docs, F.lit(True)).where("rejected")
-    return docs.join(rejected.select("doc_id").hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+    rows = docs.select(F.struct(*docs.drop("text").columns).alias("doc_id"), "text", "lang")
+    return language.identify_language(rows, F.lit(True), with_text=True).where("not rejected").select("doc_id.*", "text").select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,15 +31,16 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 50 words or more that occur earlier; documents without any other words go."""
-    kept = substring.remove_repeats(docs, window=50).where("n_words > n_removed or n_words = 0").select(F.col("doc_id").alias("id"), F.col("text").alias("kept"))
-    rest = docs.drop("text").join(kept, docs.doc_id == F.col("id"))
-    return rest.withColumn("text", F.col("kept")).withColumn("n_chars", F.length("kept").cast("long")).select(docs.columns)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    kept = substring.remove_repeats(docs, window=50, others=others).where("n_words > n_removed or n_words = 0")
+    # The reference blocks are few and uneven; the next stages get even parts.
+    return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns).hint("rebalance")
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    hit = decontaminate.find_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).where("n_hit > 0")
-    return docs.join(hit.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+    rows = docs.select(F.struct(*docs.drop("text").columns).alias("doc_id"), "text")
+    return decontaminate.find_passages(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), with_text=True).where("n_hit = 0").select("doc_id.*", "text").select(docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

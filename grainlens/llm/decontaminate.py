@@ -24,11 +24,11 @@ BLOCK = 12
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 
 
-def find_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
+def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, with_text: bool = False) -> DataFrame:
     """Mark the words of ``docs(doc_id, text)`` that repeat ``window`` consecutive words of ``items(item_id, text)``.
 
     Returns ``doc_id, n_words, n_hit, items`` (distinct ids of the items found, as
-    strings in ascending order), one row per input row. Words are runs of ASCII
+    strings in ascending order) and, if asked for, ``text``; one row per input row, with a doc_id of any type as it is. Words are runs of ASCII
     letters and digits and of non-ASCII characters, with A-Z lower-cased. An item
     with fewer words is one window; items and texts without words match nothing.
     Windows of an item without an id count as hits but name no item.
@@ -43,7 +43,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
         found = map_batches(found, lambda batches, patterns=patterns: _searched(batches, patterns.value), f"doc_id {kind}, text string, hit binary, items array<string>, n_words long, n_hit long")
         if part < parts - 1:
             found = written(found.drop("n_words", "n_hit"), "passages")
-    return found.select("doc_id", "n_words", "n_hit", F.array_sort(F.array_distinct("items")).alias("items"))
+    return found.select("doc_id", "n_words", "n_hit", F.array_sort(F.array_distinct("items")).alias("items"), *["text"] * with_text)
 
 
 def normal_words(text: bytes) -> list[bytes]:

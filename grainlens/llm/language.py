@@ -26,12 +26,12 @@ _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 els
 _ASCII_LETTER = re.compile(rb"[A-Za-z]")
 
 
-def identify_language(docs: DataFrame, learn: Column) -> DataFrame:
+def identify_language(docs: DataFrame, learn: Column, with_text: bool = False) -> DataFrame:
     """Predict the language of each text of ``docs(doc_id, text, lang)``.
 
     Rows where ``learn`` (a condition on the columns) holds and ``lang`` is known are
-    learned from; predictions see only the text. Returns ``doc_id, lang_pred, score, rejected``,
-    one row per input row: the language of the nearest centroid, their cosine, and whether it is too low for
+    learned from; predictions see only the text. Returns ``doc_id, lang_pred, score, rejected`` (and ``text``, if asked for),
+    one row per input row, with a doc_id of any type as it is: the language of the nearest centroid, their cosine, and whether it is too low for
     any known language. A null text or one without a letter is ``und`` with score 0, and rejected; so is every
     text if there is nothing to learn from. Equal cosines go to the language that sorts first.
     """
@@ -47,7 +47,8 @@ def identify_language(docs: DataFrame, learn: Column) -> DataFrame:
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1_000_000, 1_000_000 * SAMPLE_TEXTS // n))])[F.col("lang")] if sizes else F.lit(0)
     sample = map_batches(known.where(draw < share), lambda batches: _vectors(batches, weights), "lang string, vector binary").collect()
     model = docs.sparkSession.sparkContext.broadcast(_centroids(sorted((r["lang"], bytes(r["vector"])) for r in sample)))
-    return map_batches(docs.select("doc_id", "text"), lambda batches: _predicted(batches, weights, model.value), f"doc_id {kind}, lang_pred string, score double, rejected boolean")
+    schema = f"doc_id {kind}, lang_pred string, score double, rejected boolean" + ", text string" * with_text
+    return map_batches(docs.select("doc_id", "text"), lambda batches: _predicted(batches, weights, model.value, with_text), schema)
 
 
 def has_letter(text: bytes) -> bool:
@@ -107,7 +108,7 @@ def _centroids(sample: list[tuple[str, bytes]]) -> tuple[list[str], np.ndarray,
     return names, np.concatenate(centres), REJECT * float(np.quantile(np.concatenate(nearest), 0.01))
 
 
-def _predicted(batches: Iterator[pa.RecordBatch], weights: np.ndarray, model: tuple[list[str], np.ndarray, float]) -> Iterator[pa.RecordBatch]:
+def _predicted(batches: Iterator[pa.RecordBatch], weights: np.ndarray, model: tuple[list[str], np.ndarray, float], with_text: bool) -> Iterator[pa.RecordBatch]:
     names, centres, least = model
     for batch in slices(batches, limit=2 << 20):
         texts = octets(batch.column("text"))
@@ -115,6 +116,6 @@ def _predicted(batches: Iterator[pa.RecordBatch], weights: np.ndarray, model: tu
         near = unit_vectors(texts, weights) @ centres.T if names else np.zeros((len(texts), 1))
         best, score = np.argmax(near, axis=1), np.where(known, np.clip(np.max(near, axis=1), 0, 1), 0.0).astype(float)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array([names[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)], pa.string()), pa.array(score), pa.array(~known | (score < least))],
-            ["doc_id", "lang_pred", "score", "rejected"],
+            [batch.column("doc_id"), pa.array([names[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)], pa.string()), pa.array(score), pa.array(~known | (score < least)), *[batch.column("text")] * with_text],
+            ["doc_id", "lang_pred", "score", "rejected", *["text"] * with_text],
         )

@@ -9,6 +9,8 @@ looked up as well, so a passage that continues from another source is not missed
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -24,10 +26,11 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
-def remove_repeats(docs: DataFrame, window: int = 20, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 20, block_bytes: int = BLOCK_BYTES, others: Sequence[str] = ()) -> DataFrame:
     """Cut every passage of at least ``window`` words that also starts earlier out of ``docs(doc_id, text)``.
 
-    Returns ``doc_id, text, n_words, n_removed``, one row per input row. Earlier
+    Returns ``doc_id, text, n_words, n_removed`` and the columns named in ``others``,
+    which stay with their row; one row per input row. Earlier
     means a smaller doc_id, or the same document further left; rows that share an
     id (and those without one, which come first) are ordered by their text. Words
     are runs of non-white-space. The words that stay keep the white space around
@@ -38,7 +41,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, block_bytes: int = BLOCK_B
     in a third of all documents costs at most one entry per block.
     """
     ship_package(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    rest = [F.struct(*others).alias("rest")] if others else []
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *rest)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = max(1, -(-size // block_bytes))
     cuts = np.unique(np.array(docs.approxQuantile("doc_id", [i / n_blocks for i in range(1, n_blocks)], 0.2 / n_blocks) if n_blocks > 1 else [], dtype=np.int64))
@@ -63,7 +67,9 @@ def remove_repeats(docs: DataFrame, window: int = 20, block_bytes: int = BLOCK_B
     def cut(table: pa.Table, seen: pa.Table) -> pa.Table:
         return _cut(table, seen, window)
 
-    return blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(cut, "doc_id long, text string, n_words long, n_removed long")
+    schema = "doc_id long, text string, n_words long, n_removed long" + "".join(f", {name} {kind}" for name, kind in docs.dtypes[2:])
+    found = blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(cut, schema)
+    return found.select("doc_id", "text", "n_words", "n_removed", "rest.*") if others else found
 
 
 def _parsed(table: pa.Table, window: int) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
@@ -111,7 +117,8 @@ def _cut(table: pa.Table, known: pa.Table, window: int) -> pa.Table:
     texts = table["text"].to_pylist()
     for i in np.flatnonzero(removed):
         texts[i] = _without(texts[i].encode(), gone[ends[i] - counts[i] : ends[i]])
-    return pa.table({"doc_id": table["doc_id"], "text": pa.array(texts, pa.string()), "n_words": counts, "n_removed": removed})
+    rest = {"rest": table["rest"]} if "rest" in table.column_names else {}
+    return pa.table({"doc_id": table["doc_id"], "text": pa.array(texts, pa.string()), "n_words": counts, "n_removed": removed} | rest)
 
 
 def _without(text: bytes, gone: np.ndarray) -> str:

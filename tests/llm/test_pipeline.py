@@ -17,3 +17,31 @@ def test_stages_keep_the_columns_and_pass_on_their_decisions(spark):
         docs = found
     assert docs.count() < before
     assert corpus_pipeline.encode_documents(spark, docs, folder).where("n_tokens = size(ids)").count() == docs.count()
+
+
+DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+def words(start, n=60):
+    return " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(start, start + n))
+
+
+def left(stage, spark, rows, folder=""):
+    """Ids and sources of the made-up documents that a stage keeps."""
+    docs = spark.createDataFrame([(i, text, "en", source, len(text)) for i, text, source in rows], DOCUMENTS)
+    found = stage(spark, docs, folder).collect()
+    assert all(r.n_chars == len(r.text) and r.lang == "en" for r in found)
+    return sorted((r.doc_id or 0, r.source) for r in found)
+
+
+def test_passages_are_cut_from_rows_without_an_id_or_with_a_shared_one(spark):
+    rows = [(None, words(0), "a"), (None, words(100), "b"), (7, words(200, 9), "c"), (7, words(200, 9), "d"), (7, words(300), "e"), (8, words(0), "f")]
+    assert left(corpus_pipeline.cut_repeated_passages, spark, rows) == [(0, "a"), (0, "b"), (7, "c"), (7, "d"), (7, "e")]
+
+
+def test_languages_and_benchmark_passages_are_judged_by_row(spark, tmp_path):
+    rows = [(None, words(0), "a"), (None, "12 ?!", "b"), (7, words(100), "c"), (7, "34", "d")]
+    assert left(corpus_pipeline.keep_known_languages, spark, rows) == [(0, "a"), (7, "c")]
+    spark.createDataFrame([(1, words(200, 12))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, words(0), "a"), (None, words(190), "b"), (7, words(100), "c"), (7, words(195), "d")]
+    assert left(corpus_pipeline.drop_benchmark_texts, spark, rows, str(tmp_path)) == [(0, "a"), (7, "c")]
