@@ -23,10 +23,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each class of near copies (five-word shingles, similarity of 0.8 or more)."""
-    classes = jaccard.similar_documents(docs, width=5, similarity=(80, 100))
-    later = classes.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(later.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each class of near copies (five-word shingles, similarity of 0.8 or more): that of the smallest doc_id.
+
+    Rows are compared under numbers of their own. They are written with them, as numbers given anew could differ.
+    """
+    rows = written(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+    classes = jaccard.similar_documents(rows.select(F.col("row").alias("doc_id"), "text"), width=5, similarity=(80, 100))
+    members = rows.select("row", "doc_id").join(classes.select(F.col("doc_id").alias("row"), "component_id"), "row")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")).select("first.row")
+    return rows.join(first.hint("shuffle_hash"), "row", "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -45,3 +45,8 @@ def test_languages_and_benchmark_passages_are_judged_by_row(spark, tmp_path):
     spark.createDataFrame([(1, words(200, 12))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     rows = [(None, words(0), "a"), (None, words(190), "b"), (7, words(100), "c"), (7, words(195), "d")]
     assert left(corpus_pipeline.drop_benchmark_texts, spark, rows, str(tmp_path)) == [(0, "a"), (7, "c")]
+
+
+def test_one_row_of_each_class_of_near_copies_stays(spark):
+    rows = [(None, words(0), "a"), (7, words(100), "b"), (7, words(100), "b"), (7, words(200), "c"), (7, words(0) + " end", "d"), (9, words(200), "e"), (None, words(300), "f"), (None, words(300), "f"), (3, "", "g"), (3, "", "g")]
+    assert left(corpus_pipeline.keep_one_of_similar, spark, rows) == [(0, "f"), (3, "g"), (3, "g"), (7, "b"), (7, "c"), (7, "d")]
