@@ -43,14 +43,22 @@ def identify_language(docs: DataFrame, learn: Column, with_text: bool = False) -
     counts = np.zeros(DIMENSIONS)
     counts[[r["place"] for r in every]] = [r["n"] for r in every]
     weights = np.log((1 + sum(sizes.values())) / (1 + counts)) + 1
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000))
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1_000_000, 1_000_000 * SAMPLE_TEXTS // n))])[F.col("lang")] if sizes else F.lit(0)
-    sample = map_batches(known.where(draw < share), lambda batches: _vectors(batches, weights), "lang string, vector binary").collect()
+    sample = map_batches(known.where(in_sample(sizes)), lambda batches: _vectors(batches, weights), "lang string, vector binary").collect()
     model = docs.sparkSession.sparkContext.broadcast(_centroids(sorted((r["lang"], bytes(r["vector"])) for r in sample)))
     schema = f"doc_id {kind}, lang_pred string, score double, rejected boolean" + ", text string" * with_text
     return map_batches(docs.select("doc_id", "text"), lambda batches: _predicted(batches, weights, model.value, with_text), schema)
 
 
+def in_sample(sizes: dict[str, int]) -> Column:
+    """Whether a row of ``doc_id, text, lang`` is drawn: about ``SAMPLE_TEXTS`` of each language, however many texts it has.
+
+    The text counts for the draw too, so rows without an id are not all drawn or all left out.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit("sample")), 11) / F.lit(2.0**53)
+    shares = [F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, SAMPLE_TEXTS / n))]
+    return draw < F.create_map(*shares)[F.col("lang")] if shares else F.lit(False)
+
+
 def has_letter(text: bytes) -> bool:
     return bool(_ASCII_LETTER.search(text)) or any(c.isalpha() for c in text.decode())
 

@@ -175,6 +175,14 @@ def test_languages_are_learned_and_odd_texts_rejected(spark):
     assert language.identify_language(docs, F.lit(False)).where("lang_pred <> 'und'").count() == 0
 
 
+def test_the_sample_of_a_language_does_not_shrink_with_its_texts(spark):
+    texts = spark.range(50_000_000).select(F.when(F.col("id") % 2 == 0, F.col("id")).alias("doc_id"), F.col("id").cast("string").alias("text"), F.lit("aa").alias("lang"))
+    for n in (50_000_000, 500_000_000):  # of the larger number, a tenth is looked at
+        expected = language.SAMPLE_TEXTS * 50_000_000 / n
+        assert abs(texts.where(language.in_sample({"aa": n, "bb": 3})).count() - expected) < 4 * expected**0.5
+    assert texts.limit(50).where(language.in_sample({"aa": 50})).count() == 50
+
+
 def test_quality_separates_held_out_texts(spark):
     draw = random.Random(9)
     good = lambda: " ".join("".join(draw.choices("aeioltr", k=draw.randint(2, 8))) for _ in range(draw.randint(10, 80))) + "."
