@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from grainlens.llm import bpe, decontaminate, jaccard, language, substring
 from grainlens.llm.arrow import written
 
+# A benchmark item is searched for as a whole if it is short. With fewer words than this, it also occurs in texts that never saw the benchmark.
+LEAST_ITEM_WORDS = 5
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are in none of the languages that the labelled documents are in."""
@@ -43,9 +46,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
+    """Drop documents that hold a passage of a benchmark item; items of fewer than ``LEAST_ITEM_WORDS`` words prove nothing."""
     rows = docs.select(F.struct(*docs.drop("text").columns).alias("doc_id"), "text")
-    return decontaminate.find_passages(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), with_text=True).where("n_hit = 0").select("doc_id.*", "text").select(docs.columns)
+    items = spark.read.parquet(f"{folder}/benchmark.parquet").where(F.regexp_count("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+")) >= LEAST_ITEM_WORDS)
+    return decontaminate.find_passages(rows, items, with_text=True).where("n_hit = 0").select("doc_id.*", "text").select(docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

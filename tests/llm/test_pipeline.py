@@ -50,3 +50,10 @@ def test_languages_and_benchmark_passages_are_judged_by_row(spark, tmp_path):
 def test_one_row_of_each_class_of_near_copies_stays(spark):
     rows = [(None, words(0), "a"), (7, words(100), "b"), (7, words(100), "b"), (7, words(200), "c"), (7, words(0) + " end", "d"), (9, words(200), "e"), (None, words(300), "f"), (None, words(300), "f"), (3, "", "g"), (3, "", "g")]
     assert left(corpus_pipeline.keep_one_of_similar, spark, rows) == [(0, "f"), (3, "g"), (3, "g"), (7, "b"), (7, "c"), (7, "d")]
+
+
+def test_benchmark_items_of_a_few_words_drop_nothing(spark, tmp_path):
+    items = [(1, words(0, 1)), (2, words(10, 4)), (3, words(100, 5)), (4, "é, ü; " + words(200, 3)), (5, None)]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, words(0), "a"), (2, words(90), "b"), (3, "é ü " + words(200), "c")]
+    assert left(corpus_pipeline.drop_benchmark_texts, spark, rows, str(tmp_path)) == [(1, "a")]
