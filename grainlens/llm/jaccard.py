@@ -24,9 +24,9 @@ from grainlens.llm.graph import components
 
 # Shingles that one verification task compares at a time; larger families are dealt over pairs of parts.
 PART_SHINGLES = 2_000_000
-# Smallest hashes of a set that stand for it in a first comparison, and the share of them that similar sets have in
-# common. With a similarity of 0.8 or more, fewer are in common with a probability below 1e-12; up to SAMPLE shingles the sample is the set.
-SAMPLE, CLOSE = 128, 0.5
+# Smallest hashes of a set that stand for it in a first comparison (up to SAMPLE shingles the sample is the set), the largest
+# share of them that similar sets are asked to have in common, and the probability that such sets have fewer.
+SAMPLE, CLOSE, MISSED = 128, 0.5, 1e-12
 # Expected cost, in index entries, of a key made of a segment with 0, 1, 2, ... shingles: unrelated sets share those.
 LIGHT_COST = (2000.0, 60.0, 4.0)
 
@@ -44,6 +44,8 @@ def similar_documents(docs: DataFrame, width: int = 5, similarity: tuple[int, in
     without words (or null) has an empty set and links with nothing. Rows that
     share a doc_id are one node. Rows without a doc_id get no component.
 
+    A link is missed with a probability below ``MISSED``, where samples of the sets have too little in common.
+
     Copies are folded into one representative before any comparison; compared
     families are split into bounded parts, and only links that join two classes leave a task.
     """
@@ -58,7 +60,9 @@ def similar_documents(docs: DataFrame, width: int = 5, similarity: tuple[int, in
     pairs = found.where("a is not null").select("a", "b").distinct()
     for side in ("a", "b"):
         pairs = pairs.join(copies.select(F.col("doc_id").alias(side), "first"), side, "left").withColumn(side, F.coalesce("first", side)).drop("first")
-    families = _with_roots(components(_refined(_with_roots(components(pairs)), sets, similarity)))
+    families = _with_roots(components(pairs))
+    if close_share(similarity):
+        families = _with_roots(components(_refined(families, sets, similarity)))
     links = _verified(docs, families, sets, width, similarity)
     classes = components(links.unionByName(copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))))
     return sets.join(classes, sets.doc_id == classes.id, "left").select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
@@ -87,6 +91,22 @@ def most_different(total: int, similarity: tuple[int, int]) -> int:
     return total - 2 * -(-p * total // (p + q))
 
 
+@lru_cache(maxsize=None)
+def close_share(similarity: tuple[int, int]) -> float:
+    """The share of the smaller sample that two similar sets have in common; 0 if none is safe to ask for.
+
+    Of the SAMPLE smallest hashes of the union, those in both sets are in both samples. Each is in both
+    with a probability of at least the similarity, so their number is bounded by a binomial tail.
+    """
+    p, fewer, least = similarity[0] / similarity[1], 0.0, 0
+    while least < CLOSE * SAMPLE:
+        fewer += math.comb(SAMPLE, least) * p**least * (1 - p) ** (SAMPLE - least)
+        if fewer > MISSED:
+            break
+        least += 1
+    return least / SAMPLE
+
+
 @lru_cache(maxsize=None)
 def band_edges(similarity: tuple[int, int], most: int) -> np.ndarray:
     """Smallest set size of each band; similar sets lie in one band or in neighbouring ones."""
@@ -239,9 +259,10 @@ def _dealt(members: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def _close(table: pa.Table, similarity: tuple[int, int]) -> pa.Table:
-    share = CLOSE * similarity[0] / similarity[1]  # of a set's own sample, as the similar set may be smaller
+    close = close_share(similarity)
+    share = close * similarity[0] / similarity[1]  # of a set's own sample, as the similar set may be smaller
     sets = [np.frombuffer(x, np.uint32) for x in table["sample"].to_pylist()]
-    return _forest(table["id"], sets, lambda n: np.ceil(share * n), lambda shared, a, b: shared >= CLOSE * np.minimum(a, b))
+    return _forest(table["id"], sets, lambda n: np.ceil(share * n - 1e-9), lambda shared, a, b: shared >= close * np.minimum(a, b))
 
 
 def _links(table: pa.Table, width: int, similarity: tuple[int, int]) -> pa.Table:

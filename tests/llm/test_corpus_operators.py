@@ -81,6 +81,17 @@ def test_classes_match_all_pairs(spark, width, similarity):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_long_texts_link_with_those_that_hold_them(spark):
+    texts = []
+    for i in range(0, 40, 2):  # each second text is the first half of the one before it
+        words = [f"w{i}x{k}" for k in range(600)]
+        texts += [(i, " ".join(words)), (i + 1, " ".join(words[:300]))]
+    found = jaccard.similar_documents(rows(spark, texts), 1, (50, 100)).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i, _ in texts}
+    assert [jaccard.close_share(x) for x in ((80, 100), (90, 100), (100, 100), (10, 100))] == [0.5, 0.5, 0.5, 0]
+    assert 0 < jaccard.close_share((50, 100)) < 0.25
+
+
 def test_segments_lose_no_similar_pair():
     draw = np.random.default_rng(3)
     for similarity in ((90, 100), (80, 100)):
