@@ -1,10 +1,10 @@
-"""Removal of repeated passages by parsing the corpus relative to its own earlier text.
+"""Removal of repeated passages by looking up word windows in an index of earlier text.
 
-Documents, in ascending id order, are cut into reference blocks of bounded size.
-Each block is indexed by the hashes of all its word windows, and every block is
-factored against all earlier ones: a factor is a maximal run of words whose
-windows all start earlier too. Windows across the boundary of two factors are
-looked up as well, so a passage that continues from another source is not missed.
+Documents, in ascending id order, are cut into reference blocks. Each block sends
+the hashes of all its word windows to a shared index, which tells it the ones that
+start in an earlier block too. The words of those, and of windows that start further
+up in the block itself, are cut. Every window is looked up, so a passage that
+continues from another source is not missed.
 """
 
 from __future__ import annotations
