@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from grainlens.llm import bpe, decontaminate, jaccard, language, quality, substring, token_counts, token_files, topk, url_rules
+from grainlens.llm import bpe, decontaminate, jaccard, language, merkle, packing, quality, substring, token_counts, token_files, topk, url_rules
 from grainlens.llm.arrow import map_batches
 from grainlens.session import new_scratch
 
@@ -88,6 +88,26 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     return map_batches(token_files.read_corpus(spark, files), _checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which training sequence of 2048 tokens does each piece of a document go to, and where does it start there?"""
+    placed = packing.pack_documents(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), capacity=2048)
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests that prove each document's place in the corpus, and whether a change to some of them is noticed.
+
+    The audit changes n_chars of about a seventh of the documents, chosen by a checksum of the id, and folds
+    each document's digest with its proof: the result is the root only if nothing changed.
+    """
+    docs = _table(spark, folder, "documents")
+    leaf = lambda n_chars: merkle.digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    docs = docs.select("doc_id", "lang", leaf(F.col("n_chars")).alias("leaf"), F.when(_remainder(7) == 0, leaf(F.col("n_chars") + 1)).alias("changed"))
+    proved = merkle.manifest(docs, "leaf", "lang", "doc_id").withColumn("folded_root", merkle.fold(F.coalesce("changed", "leaf"), F.col("proof")))
+    siblings = F.sha2(F.array_join("proof.digest", ""), 256)
+    return proved.select("doc_id", "leaf", "subroot", "root", siblings.alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
 def _checksums(batches):
     import zlib
 

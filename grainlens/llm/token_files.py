@@ -102,7 +102,7 @@ def read_block(file: BinaryIO) -> tuple[np.ndarray, np.ndarray, np.ndarray] | No
 
 
 @lru_cache(maxsize=1)
-def _piece_table(model: str) -> PieceTable:
+def piece_table(model: str) -> PieceTable:
     """Kept between the tasks of a Python worker, so that each encodes a word once."""
     from tokenizers import Tokenizer
 
@@ -129,7 +129,7 @@ class _WordEncoder:
 
 
 def _write_file(batches: Iterator[pa.RecordBatch], model: str, folder: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    table = _piece_table(model)
+    table = piece_table(model)
     out = path = None
     part = blocks = documents = tokens = 0
     try:
