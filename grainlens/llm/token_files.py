@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import compress
 from typing import TYPE_CHECKING, BinaryIO
 
 import numpy as np
@@ -30,10 +31,15 @@ if TYPE_CHECKING:
 
 MAGIC = 0x314B4C42444B4F54
 _LENGTHS = np.array([[(c >> 2 * i & 3) + 1 for i in range(4)] for c in range(256)], np.uint8)
-# A Latin word and the marks after it: byte-level BPE splits such a piece between the two and nowhere else.
-_PLAIN = re.compile(r"( ?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+)([.,;:!?]{0,3})")
+# Text of Latin letters, digits and marks: matches of the split pattern start where the kind of character changes, and no token reaches across.
+# Left out are the apostrophe (its endings are matches of their own) and "<", which opens special tokens.
+_PLAIN = re.compile(r" ?[!-&(-;=-~\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+(?:\n[!-&(-;=-~\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+)*")
+# Bytes of such text, and places within it where the kind changes: letter, digit, mark, line feed, or a space that isn't first.
+_PLAIN_BYTES = re.compile(rb"[\x80-\xBF]?(?:[ \n!-&(-;=-~]|[\xC3-\xC9][\x80-\xBF])*[\xC3-\xC9]?")
+_CHANGE = re.compile(rb"(?:[A-Za-z\x80-\xFF](?![A-Za-z\x80-\xFF])|[0-9](?![0-9])|[!-&(-/:;=-@\[-`{-~](?![!-&(-/:;=-@\[-`{-~])|\n(?!\n))(?!$)")
 # Byte-level vocabularies spell white space, control bytes and the soft hyphen with the characters from 256 on, in order.
-_SPELLED = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
+_SPELLED = np.arange(256, dtype="<u4")
+_SPELLED[[*range(33), *range(127, 161), 173]] = 256 + np.arange(68)
 _FILES = "path string, part int, blocks int, documents long, n_tokens long"
 
 
@@ -110,22 +116,29 @@ def piece_table(model: str) -> PieceTable:
 
 
 class _WordEncoder:
-    """Ids of each piece. Plain words go straight to the tokenizer's BPE model, which takes half the time."""
+    """Ids of each piece. Plain ones go straight to the tokenizer's BPE model, which takes a third of the time."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer, self.merge = tokenizer, tokenizer.model.tokenize
-        self.match = _PLAIN.fullmatch if tokenizer.normalizer is None else lambda piece: None
-        self.marks: dict[str, list[int]] = {"": []}
+        self.match = _PLAIN.fullmatch if tokenizer.normalizer is None and _splits_itself(tokenizer.get_vocab(with_added_tokens=False)) else lambda piece: None
 
     def __call__(self, pieces: list[str]) -> list[list[int]]:
-        found = [self.match(p) for p in pieces]
-        others = iter(self.tokenizer.encode_batch_fast([p for p, m in zip(pieces, found, strict=True) if not m], add_special_tokens=False))
-        return [self._plain(*m.groups()) if m else next(others).ids for m in found]
-
-    def _plain(self, word: str, marks: str) -> list[int]:
-        if marks not in self.marks:
-            self.marks[marks] = [t.id for t in self.merge(marks)]
-        return [t.id for t in self.merge(word.encode().decode("latin-1").translate(_SPELLED))] + self.marks[marks]
+        plain = [self.match(p) is not None for p in pieces]
+        spelled = iter(_spell("\x7f".join(compress(pieces, plain))).split(_spell("\x7f")))
+        others = iter(self.tokenizer.encode_batch_fast([p for p, own in zip(pieces, plain, strict=True) if not own], add_special_tokens=False))
+        merge = self.merge
+        return [[t.id for t in merge(next(spelled))] if own else next(others).ids for own in plain]
+
+
+def _spell(text: str) -> str:
+    return _SPELLED[np.frombuffer(text.encode(), np.uint8)].tobytes().decode("utf-32-le")
+
+
+def _splits_itself(vocabulary: Iterable[str]) -> bool:
+    """Whether no token that plain text can hold reaches across a change of kind, so that such text needs no splitting."""
+    byte = {chr(c): b for b, c in enumerate(_SPELLED.tolist())}
+    tokens = (bytes(byte[c] for c in t) for t in vocabulary if all(c in byte for c in t))
+    return not any(_PLAIN_BYTES.fullmatch(t) and (_CHANGE.search(t) or b" " in t.lstrip(b" ")) for t in tokens)
 
 
 def _write_file(batches: Iterator[pa.RecordBatch], model: str, folder: str, end_id: int) -> Iterator[pa.RecordBatch]:
