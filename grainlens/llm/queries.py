@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from grainlens.llm import bpe, decontaminate, jaccard, language, merkle, packing, quality, substring, token_counts, token_files, topk, url_rules
+from grainlens.llm import bpe, decontaminate, jaccard, language, merkle, packing, phrases, quality, substring, token_counts, token_files, topk, url_rules
 from grainlens.llm.arrow import map_batches
 from grainlens.session import new_scratch
 
@@ -94,6 +94,13 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of up to four words that hold together best in each language."""
+    found = phrases.mine_phrases(_table(spark, folder, "documents"), least=30, longest=4)
+    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    return found.withColumn("rank", F.row_number().over(best).cast("long")).where("rank <= 2000").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
 def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Digests that prove each document's place in the corpus, and whether a change to some of them is noticed.
 
