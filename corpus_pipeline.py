@@ -30,25 +30,27 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
     Rows are compared under numbers of their own. They are written with them, as numbers given anew could differ.
     """
-    rows = written(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
-    classes = jaccard.similar_documents(rows.select(F.col("row").alias("doc_id"), "text"), width=5, similarity=(80, 100))
-    members = rows.select("row", "doc_id").join(classes.select(F.col("doc_id").alias("row"), "component_id"), "row")
+    rows = written(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
+    classes = jaccard.similar_documents(rows.select(F.col("row").alias("doc_id"), "doc.text"), width=5, similarity=(80, 100))
+    members = rows.select("row", "doc.doc_id").join(classes.select(F.col("doc_id").alias("row"), "component_id"), "row")
     first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")).select("first.row")
-    return rows.join(first.hint("shuffle_hash"), "row", "left_semi").select(docs.columns)
+    return rows.join(first.hint("shuffle_hash"), "row", "left_semi").select("doc.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 50 words or more that occur earlier; documents without any other words go."""
-    others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    kept = substring.remove_repeats(docs, window=50, others=others).where("n_words > n_removed or n_words = 0")
+    names = {f"other{i}": c for i, c in enumerate(c for c in docs.columns if c not in ("doc_id", "text"))}
+    rows = docs.select("doc_id", "text", *(F.col(c).alias(other) for other, c in names.items()))
+    kept = substring.remove_repeats(rows, window=50, others=list(names)).where("n_words > n_removed or n_words = 0")
+    kept = kept.select("doc_id", "text", *(F.col(other).alias(c) for other, c in names.items()))
     # The reference blocks are few and uneven; the next stages get even parts.
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns).hint("rebalance")
 
 
-def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item; items of fewer than ``LEAST_ITEM_WORDS`` words prove nothing."""
+def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str, least_words: int = LEAST_ITEM_WORDS) -> DataFrame:
+    """Drop documents that hold a passage of a benchmark item; items of fewer than ``least_words`` words prove nothing."""
     rows = docs.select(F.struct(*docs.drop("text").columns).alias("doc_id"), "text")
-    items = spark.read.parquet(f"{folder}/benchmark.parquet").where(F.regexp_count("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+")) >= LEAST_ITEM_WORDS)
+    items = spark.read.parquet(f"{folder}/benchmark.parquet").where(F.regexp_count("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+")) >= least_words)
     return decontaminate.find_passages(rows, items, with_text=True).where("n_hit = 0").select("doc_id.*", "text").select(docs.columns)
 
 
