@@ -34,8 +34,9 @@ def text_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages may be crawled? Pages whose document is labelled toxic or of low quality are what rules are mined from."""
-    pages, labels = _table(spark, folder, "pages"), _table(spark, folder, "labels")
-    labelled = pages.join(labels, pages.page_id == labels.doc_id).select("url", ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("blocked"))
+    pages = _table(spark, folder, "pages")
+    blocked = _table(spark, folder, "labels").select(F.col("doc_id").alias("page_id"), ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("blocked"))
+    labelled = pages.select("page_id", "url").join(blocked, "page_id").select("url", "blocked")
     return url_rules.judge_urls(pages, URL_RULES, labelled)
 
 

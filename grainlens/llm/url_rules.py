@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from grainlens.llm.arrow import written
 
 BLOCK = "label=block"
-# A mined rule holds in at least this share of labelled URLs, and this share of those that match it is labelled block.
-SUPPORT, CONFIDENCE = 0.002, 0.6
+# A mined rule holds in at least this share of labelled URLs and in this many, and this share of those that match it is labelled block.
+SUPPORT, FEWEST, CONFIDENCE = 0.002, 10, 0.6
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], labelled: DataFrame, support: float = SUPPORT, confidence: float = CONFIDENCE) -> DataFrame:
@@ -43,13 +43,15 @@ def url_parts(url: str) -> dict[str, Column]:
     return {"host": F.coalesce(F.translate(host, upper, lower), F.lit("")), "path": F.coalesce(F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1), F.lit(""))}
 
 
-def mine_rules(labelled: DataFrame, support: float = SUPPORT, confidence: float = CONFIDENCE) -> DataFrame:
+def mine_rules(labelled: DataFrame, support: float = SUPPORT, confidence: float = CONFIDENCE, fewest: int = FEWEST) -> DataFrame:
     """Token combinations that imply a block: ``tokens, confidence, support``.
 
-    A rule that holds all tokens of a shorter one is dropped, as it matches nothing more.
+    A combination needs a share of ``support`` of the labelled URLs with a block, and ``fewest`` of them; where there are
+    fewer URLs in all, only what all of them share is left. A rule that holds all tokens of a shorter one is dropped, as it matches nothing more.
     """
     rows = labelled.where("url is not null and blocked is not null").withColumns(url_parts("url"))
     baskets = rows.select(F.when(F.col("blocked"), F.array_append(_tokens(), F.lit(BLOCK))).otherwise(_tokens()).alias("items"))
+    support = min(1.0, max(support, fewest / max(1, baskets.count())))
     found = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets).associationRules
     found = written(found.where(F.array_contains("consequent", BLOCK)).select(F.array_sort("antecedent").alias("tokens"), "confidence", "support"), "url-rules")
     part = found.select(F.explode("tokens").alias("token"), "tokens")

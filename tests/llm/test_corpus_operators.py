@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from grainlens.llm import bpe, decontaminate, jaccard, language, quality, substring, token_counts, token_files, topk, url_rules
+from grainlens.llm import bpe, decontaminate, jaccard, language, quality, queries, substring, token_counts, token_files, topk, url_rules
 
 TEXTS = "doc_id long, text string, lang string, rank int, block int, content string, ids string"
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -216,6 +216,18 @@ def test_urls_follow_given_rules_then_mined_ones(spark):
     ]
 
 
+def test_a_few_urls_make_no_rule(spark):
+    labelled = spark.createDataFrame([(f"http://s{i}.org/{'ads' if i < 9 else 'news'}", i < 9) for i in range(60)], "url string, blocked boolean")
+    assert url_rules.mine_rules(labelled).count() == 0
+    assert [r.tokens for r in url_rules.mine_rules(labelled, fewest=9).collect()] == [["path=ads"]]
+
+
+def test_page_columns_may_be_named_like_those_of_labels(spark, tmp_path):
+    spark.createDataFrame([(1, "http://a.net/x", 5, 6, "u")], "page_id long, url string, quality int, toxic int, doc_id string").write.parquet(f"{tmp_path}/pages.parquet")
+    spark.createDataFrame([(1, 0, 1, "v")], "doc_id long, quality int, toxic int, url string").write.parquet(f"{tmp_path}/labels.parquet")
+    assert [tuple(r) for r in queries.url_verdicts(spark, str(tmp_path)).collect()] == [(1, "a.net", "/x", "net/", "block")]
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     docs, path = rows(spark, []), os.path.join(TOKENIZERS, "byte_bpe_50k.json")
     items = spark.createDataFrame([], "item_id long, text string")

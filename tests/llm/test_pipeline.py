@@ -57,3 +57,21 @@ def test_benchmark_items_of_a_few_words_drop_nothing(spark, tmp_path):
     spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     rows = [(1, words(0), "a"), (2, words(90), "b"), (3, "é ü " + words(200), "c")]
     assert left(corpus_pipeline.drop_benchmark_texts, spark, rows, str(tmp_path)) == [(1, "a")]
+
+
+def test_columns_of_any_name_pass_through_all_stages(spark, tmp_path):
+    names = ["row", "n_words", "n_removed", "others", "rest", "hit", "items", "rejected", "score", "component_id", "block", "first", "doc", "key"]
+    spark.createDataFrame([(1, words(600, 12))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(i, words(100 * i), "en", "s", 7, *(f"{n}{i}" for n in names)) for i in range(3)], DOCUMENTS + "".join(f", {n} string" for n in names))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, str(tmp_path))
+        assert found.columns == docs.columns
+        assert sorted([r.doc_id, *(r[n] for n in names)] for r in found.collect()) == [[i, *(f"{n}{i}" for n in names)] for i in range(3)]
+
+
+def test_the_whole_pipeline_runs_on_few_rows_and_on_none(spark, tmp_path):
+    spark.createDataFrame([(1, words(600, 12))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, words(0), "en", "s", 7), (2, words(0) + " more", "en", "s", 7), (3, words(590), "en", "s", 7), (4, "12", "en", "s", 7), (5, words(300), "en", "s", 7)], DOCUMENTS)
+    for rows, kept in ((docs, [1, 5]), (docs.limit(0), [])):
+        rows.write.mode("overwrite").parquet(f"{tmp_path}/documents.parquet")
+        assert sorted(r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()) == kept
