@@ -96,9 +96,11 @@ from (
 
 WARNING_METRICS_SQL = PRESSURE_CTE + """,
 scored as (
-    select coalesce((forecast_7d - price_rs_per_qtl) / nullif(price_rs_per_qtl, 0) * 100 >= 3, false) as spike,
+    select case when price_rs_per_qtl = 0 then forecast_7d > 0
+            else (forecast_7d - price_rs_per_qtl) / price_rs_per_qtl * 100 >= 3 end as spike,
         (hi or warn) as alarm
-    from lvl where split = 'test' and forecast_7d is not null
+    from lvl where split = 'test' and price_rs_per_qtl is not null and forecast_7d is not null
+        and not (price_rs_per_qtl = 0 and forecast_7d = 0)
 ),
 counts as (
     select count(*) as rows, count_if(spike and alarm) as tp, count_if(alarm and not spike) as fp,
