@@ -444,10 +444,11 @@ def sheet_labels(rows: DataFrame, header_rows: int = 7) -> DataFrame:
     return fill_down(data, ["crop", "state"], "file", "row_no")
 
 
-def clean_production_sheet(rows: DataFrame, header_rows: int = 7) -> DataFrame:
+def clean_production_sheet(rows: DataFrame, header_rows: int = 7, carried: tuple[str, ...] = ()) -> DataFrame:
     """Production table from workbook rows: fill merged labels, unpivot five years, convert lakh units.
 
     Rows with ``row_no >= header_rows`` are data. A data row left without a state raises an error.
+    ``carried`` names those of ``file`` and ``row_no`` to return too.
     """
     data = sheet_labels(rows, header_rows)
     keep = (
@@ -469,14 +470,14 @@ def clean_production_sheet(rows: DataFrame, header_rows: int = 7) -> DataFrame:
         for i, fy in enumerate(FINANCIAL_YEARS)
     ])
     long = data.select(
-        title_runs(F.col("state")).alias("state"),
+        *carried, title_runs(F.col("state")).alias("state"),
         F.coalesce(title_runs(F.col("crop")), F.lit("Rice")).alias("crop"),
         title_runs(F.col("season")).alias("season"),
         F.inline(years),
     )
     area, prod = F.col("area") * LAKH, F.col("production") * LAKH
     return long.select(
-        "state", "crop", "season", "financial_year",
+        *carried, "state", "crop", "season", "financial_year",
         area.alias("area_ha"),
         prod.alias("production_mt"),
         "yield_kg_ha",

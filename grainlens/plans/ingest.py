@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
-from grainlens.operators import cleaning
+from grainlens.functions.sizing import spread
+from grainlens.operators import cleaning, history
 from grainlens.operators.features import SERIES
 from grainlens.operators.panel import resolve_coordinates as resolve_coordinates_op
 from grainlens.plans import common
+from grainlens.sources.files import read_csv_normalized, read_records, read_workbooks
 from grainlens.sources.tables import MARKET_COLUMNS, Tables
 
 MARKET_KEY = ["date", "state", "district", "market", "commodity"]
@@ -36,6 +38,38 @@ def run_clean_market_job(spark: SparkSession, folder: str, output: str) -> dict:
     return dict(obs.get)
 
 
+LANDED_COLUMNS = ["date", "state", "district", "market", "commodity", "arrival_mt", "arrival_unit", "min_price", "max_price", "price_rs_per_qtl", "is_suspicious"]
+
+
+def landed_market(spark: SparkSession, root: str, fetch_log: DataFrame, state_profile: DataFrame) -> DataFrame:
+    """The cleaned market table from the JSON documents below ``root``, which ``fetch_log`` lists by ``file_path``.
+
+    Documents without records give no rows; ``rejected_documents`` lists them.
+    """
+    fetches = fetch_log.where(F.lower("feed") == "market").select("fetch_id", "feed", "fetched_at", "file_path")
+    documents = read_records(spark, root).where("problem is null").join(fetches, "file_path")
+    records = documents.select("fetch_id", F.posexplode("records").alias("position", "record"))
+    candidates = cleaning.market_candidates(records, fetches.withColumn("valid", F.lit(True)), cleaning.state_lookup(state_profile), fetch_log=fetch_log)
+    return cleaning.clean_market(candidates).select(*LANDED_COLUMNS)
+
+
+def rejected_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Landed documents that have no records, each with the reason."""
+    return read_records(spark, root).where("problem is not null").select("file_path", "problem")
+
+
+def run_landed_market(spark: SparkSession, root: str, folder: str, output: str) -> int:
+    """Write the market table of the documents below ``root`` to ``output``, overwriting; returns how many documents were rejected."""
+    t = Tables(spark, folder)
+    landed_market(spark, root, t.fetch_log, t.state_profile).write.mode("overwrite").parquet(output)
+    return rejected_documents(spark, root).count()
+
+
+def price_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Market days whose price a later fetch reported differently."""
+    return history.price_revisions(common.market_candidates(spark, folder))
+
+
 def canonical_state(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw state spelling of the market records with its canonical name."""
     t = Tables(spark, folder)
@@ -67,13 +101,21 @@ def clean_price_export_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_clean_price_export_job(spark: SparkSession, csv_path: str, output: str) -> int:
     """Read a CSV export (every column as text, headers normalised), write the daily table sorted by key."""
-    from grainlens.sources.files import read_csv_normalized
-
     daily = cleaning.clean_price_export(read_csv_normalized(spark, csv_path))
     daily.orderBy("date", "state", "district", "market").write.mode("overwrite").parquet(output)
     return spark.read.parquet(output).count()
 
 
+def fill_trading_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Unbroken daily prices per market from the price export."""
+    return history.fill_trading_days(clean_price_export_job(spark, folder))
+
+
+def run_fill_trading_days(spark: SparkSession, folder: str, output: str) -> None:
+    """Write the unbroken daily prices to ``output``, overwriting, sorted by market and date."""
+    fill_trading_days(spark, folder).orderBy(*SERIES, "date").write.mode("overwrite").parquet(output)
+
+
 def clean_production_workbook(spark: SparkSession, folder: str) -> DataFrame:
     """The production table from the workbook rows."""
     return cleaning.clean_production_sheet(Tables(spark, folder).production_sheet)
@@ -85,6 +127,29 @@ def run_clean_production_workbook(spark: SparkSession, folder: str, output: str)
     return spark.read.parquet(output).count()
 
 
+def _workbook_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return common.stage(spark, folder, "workbook_rows", lambda: read_workbooks(spread(Tables(spark, folder).production_workbooks)))
+
+
+def load_production_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The production table from all landed workbook files; fails when a data row has no state."""
+    rows = _workbook_rows(spark, folder).where("problem is null").withColumn("file", F.col("workbook_id").cast("string"))
+    table = cleaning.clean_production_sheet(rows, carried=("file", "row_no"))
+    return table.select(F.col("file").cast("long").alias("workbook_id"), *[c for c in table.columns if c != "file"])
+
+
+def rejected_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Workbook files that were set aside, each with the reason."""
+    files = Tables(spark, folder).production_workbooks.select("workbook_id", "file")
+    return _workbook_rows(spark, folder).where("problem is not null").select("workbook_id", "problem").join(files, "workbook_id")
+
+
+def run_load_production_workbooks(spark: SparkSession, folder: str, output: str) -> int:
+    """Write the production table of all workbooks to ``output``, overwriting; returns how many files were set aside."""
+    load_production_workbooks(spark, folder).write.mode("overwrite").parquet(output)
+    return rejected_workbooks(spark, folder).count()
+
+
 def fill_down(spark: SparkSession, folder: str) -> DataFrame:
     """Every data row of the workbooks with the crop and state its merged cells stand for."""
     return cleaning.sheet_labels(Tables(spark, folder).production_sheet)
@@ -120,6 +185,11 @@ def geocode_locations_job(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.geocode_locations(market_locations(spark, folder), t.location_cache, t.geocoder_responses)
 
 
+def unresolved_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Market districts without coordinates, which someone has to look up."""
+    return geocode_locations_job(spark, folder).where("geocoding_status <> 'Success'").select("state", "district", "source").orderBy("state", "district")
+
+
 def update_location_cache(spark: SparkSession, folder: str) -> DataFrame:
     """Cache rows that geocoder replies give for market districts the cache lacks."""
     t = Tables(spark, folder)

@@ -14,7 +14,7 @@ from grainlens.operators import cleaning, scope
 from grainlens.operators.features import SERIES
 from grainlens.plans import common
 from grainlens.plans.ingest import resolve_coordinates
-from grainlens.plans.warnings import classify_warnings
+from grainlens.plans.warnings import classify_warnings, warnings_with_inputs
 from grainlens.session import new_scratch
 from grainlens.sources.tables import Tables
 from grainlens.streaming.sync import LIVE_COLUMNS, latest_snapshot, normalize_live, run_sync, sync_live as run_sync_live
@@ -123,28 +123,25 @@ def list_markets(spark: SparkSession, folder: str, district: str | None = None)
     return p.select("state", "district", "market").distinct().orderBy("state", "district", "market")
 
 
-def _lenient_scope(spark: SparkSession, folder: str) -> DataFrame:
+def scoped_requests(spark: SparkSession, folder: str, all_label: str = "all", market_needs_district: bool = False) -> DataFrame:
+    """Every lookup request with the ``scope`` that it selects leniently, and the level of that."""
     locs = _locations(spark, folder)
-    reqs = scope.requests_from_locations(locs)
-    flagged = scope.scope_flags(reqs, locs, "lenient")
-    return scope.scope_rows(flagged, locs).withColumn("matched_level", scope.matched_level())
+    flagged = scope.scope_flags(scope.requests_from_locations(locs), locs, "lenient", market_needs_district=market_needs_district)
+    return scope.request_scopes(flagged).select("request_id", "state", "scope", scope.matched_level(all_label).alias("matched_level"))
+
+
+def latest_by_scope(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """``scope, as_of`` and the mean of each column over the scope's rows on its latest date."""
+    daily = scope.scope_aggregate(rows, ["date"], *(F.avg(c).alias(c) for c in columns))
+    return daily.groupBy("scope").agg(F.max(F.col("date")).alias("as_of"), F.max_by(F.struct(*columns), "date").alias("_latest")).select("scope", "as_of", "_latest.*")
 
 
 def current_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Per request: mean live price in the lenient scope, else the state's historical mean; method and status."""
-    rows = _lenient_scope(spark, folder)
-    live = _live_canonical(spark, folder).select(
-        fold_key(F.col("state")).alias("_s"), fold_key(F.col("district")).alias("_d"), fold_key(F.col("market")).alias("_m"), "modal_price"
-    )
-    keyed = rows.select(
-        "request_id", "matched_level", "state",
-        fold_key(F.col("loc_state")).alias("_s"), fold_key(F.col("loc_district")).alias("_d"), fold_key(F.col("loc_market")).alias("_m"),
-    )
-    live_mean = keyed.join(live, ["_s", "_d", "_m"]).groupBy("request_id").agg(F.avg("modal_price").alias("_live"))
+    live = scope.scope_aggregate(_live_canonical(spark, folder).select(*SERIES, "modal_price"), [], F.avg("modal_price").alias("_live"))
     hist = common.market(spark, folder).groupBy(fold_key(F.col("state")).alias("_rs")).agg(F.avg("price_rs_per_qtl").alias("_hist"))
-    reqs = lookup_requests(spark, folder).select("request_id", fold_key(F.col("state")).alias("_rs"))
-    levels = rows.select("request_id", "matched_level").distinct()
-    out = reqs.join(levels, "request_id", "left").join(live_mean, "request_id", "left").join(broadcast_if_small(hist), "_rs", "left")
+    reqs = scoped_requests(spark, folder).withColumn("_rs", fold_key(F.col("state")))
+    out = reqs.join(live, "scope", "left").join(broadcast_if_small(hist), "_rs", "left")
     is_live = F.col("_live").isNotNull()
     return out.select(
         "request_id", "matched_level",
@@ -174,25 +171,18 @@ def price_outlook(spark: SparkSession, folder: str, horizons=HORIZON_STEPS, hist
     bad = [h for h in horizons if h not in HORIZON_STEPS]
     if bad:
         raise ValueError(f"unsupported forecast horizons {bad}; use 7, 15 or 30")
-    rows = _lenient_scope(spark, folder).select(
-        "request_id", F.col("loc_state").alias("state"), F.col("loc_district").alias("district"), F.col("loc_market").alias("market")
-    )
-    w = classify_warnings(spark, folder)
-    daily = rows.join(w, SERIES).groupBy("request_id", "date").agg(
-        F.avg("current_price").alias("price"), *[F.avg(f"forecast_{h}d").alias(f"f{h}") for h in horizons]
-    ).where(F.col("price").isNotNull())
-    recent = daily.withColumn("_rn", F.row_number().over(Window.partitionBy("request_id").orderBy(F.col("date").desc())))
-    recent = recent.where(F.col("_rn") <= history_points)
-    hz = spark.createDataFrame([(h,) for h in horizons], "horizon int")
-    hist = recent.crossJoin(F.broadcast(hz)).select("request_id", "horizon", "date", "price", F.lit("history").alias("kind"))
-    last = recent.where(F.col("_rn") == 1).crossJoin(F.broadcast(hz))
-    fpx = F.col("f7")
-    for h in horizons:
-        fpx = F.when(F.col("horizon") == h, F.col(f"f{h}")) if h == horizons[0] else fpx.when(F.col("horizon") == h, F.col(f"f{h}"))
-    fc = last.select(
-        "request_id", "horizon", F.date_add(F.col("date"), F.col("horizon")).alias("date"), fpx.alias("price"), F.lit("forecast").alias("kind")
-    )
-    return hist.unionByName(fc)
+    means = [F.avg("current_price").alias("price"), *(F.avg(f"forecast_{h}d").alias(f"f{h}") for h in horizons)]
+    daily = scope.scope_aggregate(classify_warnings(spark, folder), ["date"], *means).where("price is not null")
+    recent = daily.withColumn("_rn", F.row_number().over(Window.partitionBy("scope").orderBy(F.col("date").desc()))).where(F.col("_rn") <= history_points)
+    points = [F.struct(F.lit(h).alias("horizon"), F.date_add("date", h).alias("date"), F.col(f"f{h}").alias("price"), F.lit("forecast").alias("kind")) for h in horizons]
+    points = F.when(F.col("_rn") == 1, F.array(*points)).otherwise(F.slice(F.array(*points), 1, 0))
+    shown = F.concat(F.transform(F.array(*map(F.lit, horizons)), lambda h: F.struct(h.alias("horizon"), F.col("date"), F.col("price"), F.lit("history").alias("kind"))), points)
+    return scoped_requests(spark, folder).select("request_id", "scope").join(recent, "scope").select("request_id", F.inline(shown))
+
+
+def scope_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily prices, arrivals, forecasts and warnings of the nation and every state, district and market (a written stage)."""
+    return common.stage(spark, folder, "scope_summary", lambda: scope.scope_summary(warnings_with_inputs(spark, folder)))
 
 
 def risk_alerts(spark: SparkSession, folder: str, state: str | None = None, level: str | None = None, keep: int = 100) -> DataFrame:
@@ -236,15 +226,6 @@ def location_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Per request: the mean feature vector of the matched scope on its latest date, and the true level."""
     from grainlens.operators import features as feat
 
-    locs = _locations(spark, folder)
-    reqs = scope.requests_from_locations(locs)
-    flagged = scope.scope_flags(reqs, locs, "lenient", market_needs_district=True)
-    rows = scope.scope_rows(flagged, locs).select(
-        "request_id", scope.matched_level("national").alias("matched_level"),
-        F.col("loc_state").alias("state"), F.col("loc_district").alias("district"), F.col("loc_market").alias("market"),
-    )
     m = feat.price_rolling(feat.price_lags(common.market(spark, folder), lags=(1, 7)), means=(7, 30), stds=(30,))
-    j = rows.join(m.select(*SERIES, "date", *VECTOR_FEATURES), SERIES)
-    latest = j.groupBy("request_id").agg(F.max("date").alias("as_of"))
-    on_latest = j.join(latest, "request_id").where(F.col("date") == F.col("as_of"))
-    return on_latest.groupBy("request_id", "matched_level", "as_of").agg(*[F.avg(c).alias(c) for c in VECTOR_FEATURES])
+    requests = scoped_requests(spark, folder, "national", market_needs_district=True)
+    return requests.join(latest_by_scope(m, VECTOR_FEATURES), "scope").select("request_id", "matched_level", "as_of", *VECTOR_FEATURES)

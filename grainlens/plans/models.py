@@ -148,24 +148,17 @@ def location_forecast(spark: SparkSession, folder: str) -> DataFrame:
     price-unit features scale by new / old, min and max become 0.95x and 1.05x
     the anchor, and coordinates move to the state centre when it is known.
     """
-    from grainlens.plans.lookups import _lenient_scope, current_prices
+    from grainlens.plans.lookups import current_prices, latest_by_scope, scoped_requests
     from grainlens.sources.tables import Tables
 
     path, _ = trained(spark, folder)
     rows = model_rows(spark, folder)
-    sc = _lenient_scope(spark, folder).select(
-        "request_id", F.col("loc_state").alias("state"), F.col("loc_district").alias("district"), F.col("loc_market").alias("market"),
-    )
     numeric = [c for c in boosted.candidate_features(rows)]
-    j = sc.join(rows.select("state", "district", "market", "date", *numeric), ["state", "district", "market"])
-    latest = j.groupBy("request_id").agg(F.max("date").alias("as_of"))
-    vec = j.join(latest, "request_id").where(F.col("date") == F.col("as_of")).groupBy("request_id").agg(
-        *[F.avg(c).alias(c) for c in numeric]
-    )
+    requests = scoped_requests(spark, folder).select("request_id", "scope", F.col("state").alias("_rs"))
+    vec = requests.join(latest_by_scope(rows, numeric), "scope")
     ov = current_prices(spark, folder).select("request_id", F.col("current_price").alias("_anchor"))
-    reqs = scope.requests_from_locations(common.market(spark, folder).select("state", "district", "market"))
     centres = Tables(spark, folder).state_profile.select(F.col("state").alias("_rs"), "centre_latitude", "centre_longitude")
-    v = vec.join(ov, "request_id").join(reqs.select("request_id", F.col("state").alias("_rs")), "request_id").join(centres, "_rs", "left")
+    v = vec.join(ov, "request_id").join(centres, "_rs", "left")
     old = F.when(F.col("price_rs_per_qtl") > 0, F.col("price_rs_per_qtl")).otherwise(F.lit(DEFAULT_OLD_PRICE))
     ratio = F.coalesce(F.col("_anchor") / old, F.lit(1.0))
     changes = {c: F.col(c) * ratio for c in PRICE_UNIT_COLUMNS if c in numeric}

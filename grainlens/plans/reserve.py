@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from grainlens.functions.numbers import round_even
 from grainlens.functions.text import fold_key
 from grainlens.operators import allocate as al, scenarios as sc
+from grainlens.plans import ingest
 from grainlens.plans.warnings import classify_warnings
 from grainlens.sources.tables import Tables
 
@@ -66,6 +67,11 @@ def recommendations(spark: SparkSession, folder: str, state: str | None = None)
     )
 
 
+def monthly_release_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Release per month and state from that month's central stock, beside what the state was allocated and drew."""
+    return al.monthly_plan(classify_warnings(spark, folder), ingest.clean_stock(spark, folder), ingest.clean_allocation(spark, folder), Tables(spark, folder).state_profile)
+
+
 def _latest(spark: SparkSession, folder: str) -> DataFrame:
     return sc.latest_per_series(classify_warnings(spark, folder))
 

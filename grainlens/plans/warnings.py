@@ -34,10 +34,10 @@ def warning_thresholds_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warnings_with_inputs(spark: SparkSession, folder: str) -> DataFrame:
-    """Classified warnings plus the split and 7-row-ahead price, for evaluation."""
+    """Classified warnings plus the split, the 7-row-ahead price and the arrivals."""
     rows = _stand_in_forecasts(warning_inputs(spark, folder))
     rows = rows.withColumn("future_price", F.col("price_target_7d"))
-    return alerts.classify_warnings(rows, thresholds_from(rows), keep=("split", "future_price"))
+    return alerts.classify_warnings(rows, thresholds_from(rows), keep=("split", "future_price", "arrival_mt"))
 
 
 def classify_warnings(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,6 +78,11 @@ def arima_holdout(spark: SparkSession, folder: str) -> DataFrame:
     return fc.arima_holdout(common.market(spark, folder))
 
 
+def backtest_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors of the baseline forecasts as made on the first day of every month, and how often the 95% bounds held."""
+    return fc.backtest(common.market(spark, folder))
+
+
 def _test_targets(spark: SparkSession, folder: str) -> DataFrame:
     rows = warning_inputs(spark, folder).where(F.col("split") == "test")
     return fc.targets_long(rows.select(*KEY, "split", "price_target_7d", "price_target_15d", "price_target_30d"))

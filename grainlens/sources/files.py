@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import io
+import posixpath
 import re
 import zipfile
+import zlib
+from collections.abc import Iterator
+from urllib.parse import urlparse
 from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import ArrayType, IntegerType, MapType, StringType, StructField, StructType
 
 from grainlens.session import ship_package
 
@@ -33,80 +36,95 @@ def read_csv_normalized(spark: SparkSession, path: str) -> DataFrame:
     return df.toDF(*[normalize_header(c) for c in df.columns])
 
 
-RECORD_ENVELOPE = StructType([StructField("records", ArrayType(MapType(StringType(), StringType())), True)])
+RECORDS = "records array<map<string,string>>"
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """One row per element of ``{"records": [...]}`` JSON envelopes, with file and position.
+def read_records(spark: SparkSession, root: str) -> DataFrame:
+    """One row per landed JSON document below ``root``: ``file_path`` (relative to it), ``records, problem``.
 
-    A folder without files or with empty lists gives an empty table with the same schema.
+    A good document is an object whose list ``records`` holds objects; they keep all their fields, in their order and under
+    the names they came with. ``problem`` says why a document has no records, and is null if it has some.
     """
-    raw = spark.read.schema(RECORD_ENVELOPE).option("multiLine", True).json(path)
-    return raw.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.posexplode("records").alias("position", "record"),
-    )
+    docs = spark.read.option("recursiveFileLookup", True).option("wholetext", True).text(root)
+    folder = urlparse(root).path.rstrip("/") + "/"
+    path = F.col("_metadata.file_path")
+    rows = docs.select(F.substring(path, F.instr(path, folder) + len(folder), F.length(path)).alias("file_path"), F.from_json("value", RECORDS).alias("doc"))
+    records = F.filter("doc.records", lambda r: r.isNotNull())
+    problem = F.when(records.isNull(), "no list of records").when(F.size(records) == 0, "empty list of records")
+    return rows.select("file_path", records.alias("records"), problem.alias("problem"))
 
 
-SHEET_ROWS = StructType([
-    StructField("file", StringType()), StructField("row_no", IntegerType()), StructField("cells", ArrayType(StringType())),
-])
+def sheet_cells(content: bytes, sheet: str = "Data") -> list[tuple[int, list[str | None]]]:
+    """The rows of one sheet of an .xlsx workbook that are stored: zero-based row number and the text of each cell up to the last.
 
-_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
-
-
-def _col_index(ref: str) -> int:
-    letters = re.match(r"[A-Z]+", ref).group(0)
+    Raises ValueError with the reason if the bytes are no whole workbook or it has no such sheet.
+    """
+    try:
+        with zipfile.ZipFile(io.BytesIO(content)) as book:
+            part = _sheet_part(book, sheet)
+            shared = []
+            if "xl/sharedStrings.xml" in book.namelist():
+                shared = [_text(x) for x in ElementTree.fromstring(book.read("xl/sharedStrings.xml")).iterfind("{*}si")]
+            rows = ElementTree.fromstring(book.read(part)).iterfind("{*}sheetData/{*}row")
+            out, number = [], -1
+            for row in rows:
+                number = int(row.get("r", number + 2)) - 1
+                cells: list[str | None] = []
+                for cell in row.iterfind("{*}c"):
+                    place = _column(cell.get("r")) if cell.get("r") else len(cells)
+                    cells += [None] * (place + 1 - len(cells))
+                    cells[place] = _cell_text(cell, shared)
+                out.append((number, cells))
+            return out
+    except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError) as error:
+        raise ValueError("not a whole workbook") from error
+    except (ElementTree.ParseError, KeyError, IndexError) as error:
+        raise ValueError("a part of the workbook is missing or broken") from error
+
+
+def _sheet_part(book: zipfile.ZipFile, sheet: str) -> str:
+    """The workbook names its sheets by relation, and another part says which file each relation stands for."""
+    relation = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+    sheets = {s.get("name"): s.get(relation) for s in ElementTree.fromstring(book.read("xl/workbook.xml")).iterfind("{*}sheets/{*}sheet")}
+    if sheet not in sheets:
+        raise ValueError(f"no sheet {sheet}")
+    targets = {r.get("Id"): r.get("Target") for r in ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))}
+    return posixpath.normpath(posixpath.join("/xl", targets[sheets[sheet]])).lstrip("/")
+
+
+def _text(node: ElementTree.Element) -> str:
+    """Text of a string, whole or in formatted runs; reading aids beside it don't count."""
+    return "".join(t.text or "" for part in ("{*}t", "{*}r/{*}t") for t in node.iterfind(part))
+
+
+def _cell_text(cell: ElementTree.Element, shared: list[str]) -> str | None:
+    if cell.get("t") == "inlineStr":
+        return _text(cell.find("{*}is"))
+    value = cell.findtext("{*}v")
+    return shared[int(value)] if cell.get("t") == "s" and value is not None else value
+
+
+def _column(place: str) -> int:
     n = 0
-    for ch in letters:
-        n = n * 26 + (ord(ch) - 64)
+    for letter in place.rstrip("0123456789"):
+        n = n * 26 + ord(letter) - 64
     return n - 1
 
 
-def _sheet_cells(name: str, content: bytes, sheet: str = "Data") -> list[tuple[str, int, list]]:
-    """Cell text of one sheet of an .xlsx workbook, one list per row (zero-based row numbers)."""
-    with zipfile.ZipFile(io.BytesIO(content)) as z:
-        shared = []
-        if "xl/sharedStrings.xml" in z.namelist():
-            root = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
-            for si in root.findall("m:si", _NS):
-                shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
-        wb = ElementTree.fromstring(z.read("xl/workbook.xml"))
-        sheets = [s.get("name") for s in wb.find("m:sheets", _NS)]
-        idx = sheets.index(sheet) + 1 if sheet in sheets else 1
-        root = ElementTree.fromstring(z.read(f"xl/worksheets/sheet{idx}.xml"))
-        out = []
-        for row in root.iter(f"{{{_NS['m']}}}row"):
-            r = int(row.get("r")) - 1
-            cells: dict[int, str] = {}
-            for c in row.findall("m:c", _NS):
-                v = c.find("m:v", _NS)
-                text = None
-                if c.get("t") == "s" and v is not None:
-                    text = shared[int(v.text)]
-                elif c.get("t") == "inlineStr":
-                    text = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
-                elif v is not None:
-                    text = v.text
-                cells[_col_index(c.get("r"))] = text
-            width = max(cells) + 1 if cells else 0
-            out.append((name, r, [cells.get(i) for i in range(width)]))
-        return out
-
-
-def read_workbook_rows(spark: SparkSession, path: str, sheet: str = "Data") -> DataFrame:
-    """Rows of every ``.xlsx`` workbook under ``path`` as (file, row_no, cells).
-
-    Files are parsed in parallel, one Arrow batch of files per task.
-    """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path).select("path", "content")
+def read_workbooks(files: DataFrame, sheet: str = "Data") -> DataFrame:
+    """Rows of one sheet of each workbook in ``files(workbook_id, content)``: ``workbook_id, row_no, cells, problem``.
 
-    def parse(batches):
-        for b in batches:
-            rows = []
-            for p, content in zip(b["path"], b["content"]):
-                rows.extend(_sheet_cells(p, content, sheet))
-            yield pd.DataFrame(rows, columns=["file", "row_no", "cells"])
+    A file that can't be read gives one row, with the reason in ``problem``. Tasks parse their files one at a time.
+    """
 
-    ship_package(spark)
-    return files.mapInPandas(parse, SHEET_ROWS)
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for workbook, content in zip(batch["workbook_id"], batch["content"], strict=True):
+                try:
+                    rows = [(workbook, number, cells, None) for number, cells in sheet_cells(content or b"", sheet)]
+                except ValueError as error:
+                    rows = [(workbook, None, None, str(error))]
+                yield pd.DataFrame(rows, columns=["workbook_id", "row_no", "cells", "problem"]).astype({"row_no": "Int32"})
+
+    ship_package(files.sparkSession)
+    return files.select("workbook_id", "content").mapInPandas(parse, "workbook_id long, row_no int, cells array<string>, problem string")

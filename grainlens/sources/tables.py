@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
-    ArrayType, BooleanType, DoubleType, IntegerType, LongType, MapType, StringType, StructField,
+    ArrayType, BinaryType, BooleanType, DoubleType, IntegerType, LongType, MapType, StringType, StructField,
     StructType, TimestampType,
 )
 
@@ -34,6 +34,7 @@ DAILY = _struct(
 GEOCODER_CANDIDATE = _struct(("name", S), ("country", S), ("country_code", S), ("latitude", D), ("longitude", D))
 
 SCHEMAS: dict[str, StructType] = {
+    "production_workbooks": _struct(("workbook_id", L), ("file", S), ("content", BinaryType())),
     "mandi_records": _struct(("record_id", L), ("fetch_id", L), ("position", I), ("record", MapType(S, S))),
     "fetch_log": _struct(
         ("fetch_id", L), ("feed", S), ("commodity", S), ("fetched_at", TS), ("outcome", S),
