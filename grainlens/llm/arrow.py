@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
@@ -9,27 +10,60 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from grainlens.session import new_scratch, ship_package
 
 # Text bytes that one step of a task holds in memory at a time (a longer text is a step of its own).
 SLICE_BYTES = 8 << 20
+# Rows that the session may send to Python at once: Spark holds such a batch several times, outside its heap. A lower setting stays.
+BATCH_ROWS, _BATCH_SETTING = 2000, "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 _MULTIPLY = np.uint64(0x9E3779B97F4A7C15)
 _SPREAD = np.uint64(0xD6E8FEB86659FD93)
 
 
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """``mapInArrow`` with this package importable on the executors."""
+    """``mapInArrow`` with this package importable on the executors, and batches of whole texts that leave them memory to work in."""
     ship_package(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    if not 0 < int(df.sparkSession.conf.get(_BATCH_SETTING)) <= BATCH_ROWS:
+        df.sparkSession.conf.set(_BATCH_SETTING, BATCH_ROWS)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        give_back_memory()
 
-def written(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to the shared scratch folder and read it back: cuts lineage, survives lost executors."""
+    return df.mapInArrow(run, schema)
+
+
+def map_groups(groups: GroupedData, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """``applyInArrow`` for groups that take much memory to work on."""
+
+    def run(table: pa.Table) -> pa.Table:
+        result = function(table)
+        give_back_memory()
+        return result
+
+    return groups.applyInArrow(run, schema)
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system: Python workers wait for the next task with all that they keep."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only some C libraries keep freed memory and can give it back
+        trim(0)
+
+
+def written(df: DataFrame, label: str, release: bool = False) -> DataFrame:
+    """Write ``df`` to the shared scratch folder and read it back: cuts lineage, survives lost executors.
+
+    Spark deletes shuffle files once the driver's JVM has collected the plan they belong to. ``release`` asks for
+    that now, after a step whose files are large.
+    """
     path = new_scratch(df.sparkSession, label)
     df.write.parquet(path)
+    if release:
+        df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

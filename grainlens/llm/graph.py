@@ -18,7 +18,7 @@ def components(edges: DataFrame) -> DataFrame:
     now, before = edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), None
     while True:
         seen = Observation()
-        now = written(now.observe(seen, F.count("*").alias("n"), F.bit_xor(F.xxhash64("u", "v")).alias("sum")), "edges")
+        now = written(now.observe(seen, F.count("*").alias("n"), F.bit_xor(F.xxhash64("u", "v")).alias("sum")), "edges", release=before is None)
         state = (seen.get["n"], seen.get["sum"])
         if state == before or not state[0]:
             return now.select(F.col("u").alias("id"), F.col("v").alias("component"))

@@ -19,11 +19,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-from grainlens.llm.arrow import bucket_cuts, map_batches, mix, octets, pack, pack_sorted, ragged, run_hashes, shuffle_partitions, slices, unpack, unpack_sorted, word_hashes, written
+from grainlens.llm.arrow import bucket_cuts, map_batches, map_groups, mix, octets, pack, pack_sorted, ragged, run_hashes, shuffle_partitions, slices, unpack, unpack_sorted, word_hashes, written
 from grainlens.llm.graph import components
 
 # Shingles that one verification task compares at a time; larger families are dealt over pairs of parts.
 PART_SHINGLES = 2_000_000
+# Text bytes, and bytes of shingle sets, whose words or keys a task works out at a time: both take many times that memory.
+HELD_BYTES = 1 << 20
 # Smallest hashes of a set that stand for it in a first comparison (up to SAMPLE shingles the sample is the set), the largest
 # share of them that similar sets are asked to have in common, and the probability that such sets have fewer.
 SAMPLE, CLOSE, MISSED = 128, 0.5, 1e-12
@@ -52,7 +54,7 @@ def similar_documents(docs: DataFrame, width: int = 5, similarity: tuple[int, in
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     buckets = 2 * shuffle_partitions(docs.sparkSession)
     keys = map_batches(docs, lambda batches: _signatures(batches, width, similarity, buckets), _RESULT)
-    found = written(keys.groupBy("bucket").applyInArrow(_candidates, "doc_id long, size long, print long, sample binary, a long, b long"), "signatures")
+    found = written(map_groups(keys.groupBy("bucket"), _candidates, "doc_id long, size long, print long, sample binary, a long, b long"), "signatures", release=True)
 
     sets = found.where("size is not null").select("doc_id", "size", "print", "sample")
     first = sets.where("size > 0 and doc_id is not null").groupBy("print").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
@@ -177,18 +179,26 @@ def segment_keys(sets: list[np.ndarray], similarity: tuple[int, int]) -> tuple[n
     return np.concatenate(keys), np.concatenate(owners)
 
 
+def _keys_in_steps(sets: list[np.ndarray], similarity: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """``segment_keys`` with its working arrays held for some sets at a time."""
+    step = np.cumsum([len(s) for s in sets]) * 8 // HELD_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(step)) + 1).tolist(), len(sets)]
+    found = [(keys, owners + a) for a, b in zip(cuts, cuts[1:], strict=False) for keys, owners in [segment_keys(sets[a:b], similarity)]]
+    return np.concatenate([k for k, _ in found]), np.concatenate([o for _, o in found])
+
+
 def _signatures(batches: Iterator[pa.RecordBatch], width: int, similarity: tuple[int, int], buckets: int) -> Iterator[pa.RecordBatch]:
     """Per slice of texts: each document's size and set hash, and the sorted index keys cut into ranges."""
     schema = pa.schema([("doc_id", pa.int64()), ("size", pa.int64()), ("print", pa.int64()), ("sample", pa.binary()), ("a", pa.int64()), ("b", pa.int64()), ("bucket", pa.int32()), ("keys", pa.binary()), ("owners", pa.binary())])
-    for batch in slices(batches):
-        sets = shingle_sets(octets(batch.column("text")), width)
+    for batch in slices(batches, limit=2 * HELD_BYTES):
+        sets = [own for part in slices([batch], limit=HELD_BYTES) for own in shingle_sets(octets(part.column("text")), width)]
         prints = np.array([mix(np.array([mix(s, np.uint64(3)).sum(dtype=np.uint64)]), np.uint64(len(s)))[0] for s in sets], np.uint64)
         ids = batch.column("doc_id")
         known = np.flatnonzero(ids.is_valid().to_numpy(zero_copy_only=False))
         numbers = ids.fill_null(0).to_numpy(zero_copy_only=False)
         _, first = np.unique(prints[known], return_index=True)
         own = known[first]
-        keys, owners = segment_keys([sets[i] for i in own], similarity)
+        keys, owners = _keys_in_steps([sets[i] for i in own], similarity)
         order = np.argsort(keys)
         keys, owners = keys[order], numbers[own][owners[order]] if len(own) else owners
         at = bucket_cuts(keys, buckets)
@@ -239,7 +249,7 @@ def _refined(families: DataFrame, sets: DataFrame, similarity: tuple[int, int])
     """Split families, whose members may share only a passage, by the samples of their sets."""
     samples = sets.where("sample is not null").select(F.col("doc_id").alias("id"), "sample")
     dealt = _dealt(families.join(samples, "id").withColumn("weight", F.lit(SAMPLE)), ["id", "sample"])
-    return dealt.groupBy("component", "low", "high").applyInArrow(lambda table: _close(table, similarity), "a long, b long")
+    return map_groups(dealt.groupBy("component", "low", "high"), lambda table: _close(table, similarity), "a long, b long")
 
 
 def _verified(docs: DataFrame, families: DataFrame, sets: DataFrame, width: int, similarity: tuple[int, int]) -> DataFrame:
@@ -247,7 +257,7 @@ def _verified(docs: DataFrame, families: DataFrame, sets: DataFrame, width: int,
     weights = sets.groupBy(F.col("doc_id").alias("id")).agg(F.sum("size").alias("weight"))
     member = _dealt(families.join(weights, "id"), ["id"]).hint("shuffle_hash")
     dealt = docs.join(member, docs.doc_id == member.id).select("id", "text", "component", "low", "high")
-    return dealt.groupBy("component", "low", "high").applyInArrow(lambda table: _links(table, width, similarity), "a long, b long")
+    return map_groups(dealt.groupBy("component", "low", "high"), lambda table: _links(table, width, similarity), "a long, b long")
 
 
 def _dealt(members: DataFrame, columns: list[str]) -> DataFrame:

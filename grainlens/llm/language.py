@@ -21,6 +21,8 @@ SAMPLE_TEXTS, CENTROIDS = 400, 3
 # A text is rejected if its cosine with the nearest centroid is below this share of what the sample's lowest percent has.
 REJECT = 0.25
 UNKNOWN = "und"
+# Texts whose vectors are held at a time, however short the texts are.
+HELD_VECTORS = 256
 
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 _ASCII_LETTER = re.compile(rb"[A-Za-z]")
@@ -121,7 +123,7 @@ def _predicted(batches: Iterator[pa.RecordBatch], weights: np.ndarray, model: tu
     for batch in slices(batches, limit=2 << 20):
         texts = octets(batch.column("text"))
         known = np.array([bool(names) and has_letter(t) for t in texts], bool)
-        near = unit_vectors(texts, weights) @ centres.T if names else np.zeros((len(texts), 1))
+        near = np.concatenate([unit_vectors(texts[i : i + HELD_VECTORS], weights) @ centres.T for i in range(0, len(texts), HELD_VECTORS)]) if names else np.zeros((len(texts), 1))
         best, score = np.argmax(near, axis=1), np.where(known, np.clip(np.max(near, axis=1), 0, 1), 0.0).astype(float)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array([names[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)], pa.string()), pa.array(score), pa.array(~known | (score < least)), *[batch.column("text")] * with_text],
