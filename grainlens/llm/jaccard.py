@@ -28,7 +28,7 @@ PART_SHINGLES = 2_000_000
 HELD_BYTES = 1 << 20
 # Smallest hashes of a set that stand for it in a first comparison (up to SAMPLE shingles the sample is the set), the largest
 # share of them that similar sets are asked to have in common, and the probability that such sets have fewer.
-SAMPLE, CLOSE, MISSED = 128, 0.5, 1e-12
+SAMPLE, CLOSE, MISSED = 64, 0.5, 1e-12
 # Expected cost, in index entries, of a key made of a segment with 0, 1, 2, ... shingles: unrelated sets share those.
 LIGHT_COST = (2000.0, 60.0, 4.0)
 
@@ -290,14 +290,17 @@ def _forest(ids: pa.ChunkedArray, sets: list[np.ndarray], least: Callable, enoug
     ids, sizes, links = ids.to_numpy(), np.array([len(s) for s in sets]), []
     owner = np.repeat(np.arange(len(sets)), sizes)
     _, element, common = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    met_again = common[element] > 1  # the others, often most, only count as the rarest elements of their set
+    element, owner = element[met_again], owner[met_again]
+    held = np.bincount(owner, minlength=len(sets))
+    begins = np.concatenate(([0], np.cumsum(held)))
     whole = _postings(element, owner, len(common))
     rare = np.lexsort((element, common[element], owner))
-    place = np.arange(len(element)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    place = (sizes - held - begins[:-1])[owner] + np.arange(len(element))
     rare = rare[place < (sizes - least(sizes) + 1)[owner]]
-    rare = rare[common[element[rare]] > 1]
     first = _postings(element[rare], owner[rare], len(common))
     own, starts = element[rare], np.searchsorted(owner[rare], np.arange(len(sets) + 1))
-    label, begins = np.arange(len(sets)), np.cumsum(sizes) - sizes
+    label = np.arange(len(sets))
     for i in np.flatnonzero(np.diff(starts)):
         met = np.unique(_owners(first, own[starts[i] : starts[i + 1]]))
         met = met[(met < i) & (label[met] != label[i])]
@@ -306,7 +309,7 @@ def _forest(ids: pa.ChunkedArray, sets: list[np.ndarray], least: Callable, enoug
         if len(met) < 16:
             shared = np.array([len(np.intersect1d(sets[i], sets[j], assume_unique=True)) for j in met])
         else:
-            shared = np.bincount(_owners(whole, element[begins[i] : begins[i] + sizes[i]]), minlength=len(sets))[met]
+            shared = np.bincount(_owners(whole, element[begins[i] : begins[i + 1]]), minlength=len(sets))[met]
         for j in met[enough(shared, sizes[i], sizes[met])].tolist():
             if label[i] != label[j]:
                 label[label == label[i]] = label[j]
