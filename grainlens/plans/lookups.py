@@ -17,6 +17,7 @@ from grainlens.plans.ingest import resolve_coordinates
 from grainlens.plans.warnings import classify_warnings, warnings_with_inputs
 from grainlens.session import new_scratch
 from grainlens.sources.tables import Tables
+from grainlens.streaming.arrivals import run_arrival_alerts
 from grainlens.streaming.sync import LIVE_COLUMNS, latest_snapshot, normalize_live, run_sync, sync_live as run_sync_live
 
 HORIZON_STEPS = (7, 15, 30)
@@ -58,6 +59,22 @@ def sync_history(spark: SparkSession, folder: str) -> DataFrame:
     return run_sync(spark, f"{folder}/mandi_records.parquet", Tables(spark, folder).fetch_log, root, f"{root}/_checkpoint").history(spark)
 
 
+def alert_on_arrival(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the landed market fetches; alerts for prices that were high by what was known when they arrived."""
+    t = Tables(spark, folder)
+    return run_arrival_alerts(spark, f"{folder}/mandi_records.parquet", t.fetch_log, common.lookup(spark, folder), new_scratch(spark, "arrival-alerts"))
+
+
+def run_alert_on_arrival(spark: SparkSession, landing: str, folder: str, root: str) -> int:
+    """Judge the prices of record files that landed since the last run; tables are kept below ``root``. Returns the number of alerts."""
+    return run_arrival_alerts(spark, landing, Tables(spark, folder).fetch_log, common.lookup(spark, folder), root).count()
+
+
+def run_live_snapshot(spark: SparkSession, landing: str, folder: str, root: str) -> int:
+    """Refresh the live snapshot below ``root`` from record files that landed since the last run. Returns its number of rows."""
+    return run_sync(spark, landing, Tables(spark, folder).fetch_log, root, f"{root.rstrip('/')}/_checkpoint").snapshot(spark).count()
+
+
 def live_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The live snapshot (same result as the streaming refresh, computed as a batch plan)."""
     t = Tables(spark, folder)
