@@ -65,7 +65,7 @@ def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def lineage_rows(name: str, df: DataFrame, key: list[str]) -> DataFrame:
-    """Every column's SQL type with the provenance tags of the table's first row in key order."""
+    """Every column's SQL type with the provenance tags of the table's first row in key order; of rows that share it, the least tags."""
     spark = df.sparkSession
     types = spark.createDataFrame(
         [(name, f.name, sql_type(f.dataType), i) for i, f in enumerate(df.schema.fields)],
@@ -73,7 +73,7 @@ def lineage_rows(name: str, df: DataFrame, key: list[str]) -> DataFrame:
     )
     tags = [c for c in ("primary_source", "data_status") if c in df.columns]
     if tags:
-        first = df.agg(F.min_by(F.struct(*tags), F.struct(*key)).alias("_t")).select(
+        first = df.agg(F.min_by(F.struct(*tags), F.struct(*key, *tags)).alias("_t")).select(
             *[F.coalesce(F.col(f"_t.{c}"), F.lit("Unknown")).alias(c) for c in tags]
         )
     else:
@@ -114,16 +114,25 @@ def describe_measures(df: DataFrame, measures) -> DataFrame:
     ).orderBy("_o").drop("_o")
 
 
+def _judged(fetch_log: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The fetch log with what each fetch delivered, and whether it is good: anything delivered counts, even payloads without usable content."""
+    good = F.col("valid") | ((F.col("reason") == "no_records") & (F.col("delivered") > 0))
+    return fetch_log.join(verdicts.select("fetch_id", good.alias("valid"), "delivered"), "fetch_id", "left")
+
+
+def latest_good_fetches(fetch_log: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """``fetch_id`` of the latest good fetch of each feed."""
+    good = _judged(fetch_log, verdicts).where("valid")
+    return good.groupBy("feed").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("_n")).select("_n.fetch_id")
+
+
 def feed_status(fetch_log: DataFrame, verdicts: DataFrame, market_dates: DataFrame, weather_dates: DataFrame) -> DataFrame:
     """Per feed: LIVE, FALLBACK or NOT_FETCHED from its fetch history, with counts and latest data date.
 
     ``verdicts`` are validate_payloads rows; ``market_dates`` and ``weather_dates``
-    give the maximum data date per fetch id.
+    give the maximum data date per fetch id; only those of ``latest_good_fetches`` are read.
     """
-    # Anything delivered counts, even payloads without usable content.
-    good = F.col("valid") | ((F.col("reason") == "no_records") & (F.col("delivered") > 0))
-    v = verdicts.select("fetch_id", good.alias("valid"), "delivered")
-    log = fetch_log.join(v, "fetch_id", "left")
+    log = _judged(fetch_log, verdicts)
     order = F.struct("fetched_at", "fetch_id")
     per_feed = log.groupBy("feed").agg(
         F.max_by(F.struct("fetch_id", "valid", "error_reason"), order).alias("_latest"),

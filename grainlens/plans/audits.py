@@ -59,12 +59,14 @@ def production_by_year(spark: SparkSession, folder: str) -> DataFrame:
 def feed_status(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed: live, fallback or not fetched, with counts, last fetch, error and latest data date."""
     t = Tables(spark, folder)
-    fields = cleaning.market_fields(t.mandi_records.select("fetch_id", "record"))
+    verdicts = common.verdicts(spark, folder)
+    latest = F.broadcast(quality.latest_good_fetches(t.fetch_log, verdicts))  # one row per feed: dates of other fetches aren't parsed
+    fields = cleaning.market_fields(t.mandi_records.select("fetch_id", "record").join(latest, "fetch_id", "left_semi"))
     market_dates = fields.groupBy("fetch_id").agg(F.max(parse_market_date(F.col("arrival_date"))).alias("max_date"))
-    weather_dates = t.weather_payloads.select("fetch_id", F.explode("daily.time").alias("t")).groupBy("fetch_id").agg(
+    weather_dates = t.weather_payloads.join(latest, "fetch_id", "left_semi").select("fetch_id", F.explode("daily.time").alias("t")).groupBy("fetch_id").agg(
         F.max(parse_iso_date(F.col("t"))).alias("max_date")
     )
-    return quality.feed_status(t.fetch_log, common.verdicts(spark, folder), market_dates, weather_dates)
+    return quality.feed_status(t.fetch_log, verdicts, market_dates, weather_dates)
 
 
 def _written(spark: SparkSession, rows: list[tuple]) -> DataFrame:
