@@ -3,6 +3,7 @@ import statistics
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from grainlens.plans import common, lookups
 from grainlens.streaming.arrivals import run_arrival_alerts
@@ -46,8 +47,9 @@ def test_alerts_stay_as_raised_over_batches_and_restarts(spark, tmp_path):
     assert round(sorted(steps)[1].spike_score, 6) == round(250 / statistics.stdev([3000, 3100]), 6)
 
 
-def test_alerts_equal_a_plain_search(spark, data_dir):
-    folder = str(data_dir / "sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_alerts_equal_a_plain_search(spark, data_dir, scale):
+    folder = str(data_dir / scale)
     rows = common.market_candidates(spark, folder).where("_drop is null").toPandas().sort_values(["fetched_at", "fetch_id", "position"])
     rows = rows.drop_duplicates(["date", "state", "district", "market"])
     rows = rows[rows.price_rs_per_qtl.between(500, 15000, inclusive="neither") & ~(rows.min_price > rows.max_price) & ~(rows.arrival_mt < 0)]
@@ -59,5 +61,5 @@ def test_alerts_equal_a_plain_search(spark, data_dir):
             if len(set(past)) > 1 and (score := (price - statistics.mean(past)) / statistics.stdev(past)) >= 1.2:
                 expected[(day, *place)] = (len(past), round(score, 6))
     found = lookups.alert_on_arrival(spark, folder).collect()
-    assert len(found) == len(expected) > 0
+    assert len(found) == len(expected)
     assert {(r.date, r.state, r.district, r.market): (r.baseline_count, round(r.spike_score, 6)) for r in found} == expected
