@@ -20,7 +20,7 @@ from grainlens.llm.arrow import bucket_cuts, octets, pack_sorted, run_hashes, sh
 from grainlens.session import ship_package
 
 # Text bytes of one reference block; a task holds one block at a time.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
