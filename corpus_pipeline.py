@@ -55,9 +55,13 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str, leas
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document; those that don't decode to its text would fail the job."""
+    """Token ids of each document; those that don't decode to its text would fail the job.
+
+    The ids are written before they are decoded: in one stage, each task would hold the Python workers of both steps at once.
+    """
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    decoded = bpe.decode_ids(bpe.encode_texts(docs.select("doc_id", "text"), ranks).withColumn("tokens", F.col("ids")), ranks)
+    encoded = written(bpe.encode_texts(docs.select("doc_id", "text"), ranks), "encoded")
+    decoded = bpe.decode_ids(encoded.withColumn("tokens", F.col("ids")), ranks)
     same = F.assert_true(F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary"), F.lit("the ids do not decode to the text"))
     return decoded.select("doc_id", F.coalesce(same.cast("array<int>"), "tokens").alias("ids")).withColumn("n_tokens", F.size("ids").cast("long"))
 

@@ -75,3 +75,11 @@ def test_the_whole_pipeline_runs_on_few_rows_and_on_none(spark, tmp_path):
     for rows, kept in ((docs, [1, 5]), (docs.limit(0), [])):
         rows.write.mode("overwrite").parquet(f"{tmp_path}/documents.parquet")
         assert sorted(r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()) == kept
+
+
+def test_ids_are_encoded_and_decoded_by_different_stages(spark, capsys):
+    docs = spark.createDataFrame([(1, "a text", "en", "s", 6), (2, None, "en", "s", None)], DOCUMENTS)
+    found = corpus_pipeline.encode_documents(spark, docs, "")
+    found.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    assert {r.doc_id: r.n_tokens > 0 for r in found.collect()} == {1: True, 2: False}
