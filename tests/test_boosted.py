@@ -1,9 +1,12 @@
 import datetime as dt
 
+import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from grainlens.operators import boosted
+from grainlens.operators import boosted, trees
 
 KEY = ["date", "state", "district", "market"]
 SMALL = [(1, 0.1, 1), (8, 0.5, 3)]
@@ -38,3 +41,30 @@ def test_best_settings_win_and_saved_models_predict_the_same(rows, tmp_path):
     before = boosted.score(rows, *chosen[7], 7, KEY).orderBy("date").collect()
     after = boosted.score(rows, *boosted.load_model(str(tmp_path), 7), 7, KEY).orderBy("date").collect()
     assert before == after and len(after) == 120
+
+
+def test_trees_equal_those_of_mllib(spark):
+    draw = np.random.default_rng(5)
+    x = draw.integers(0, 25, (400, 3)).astype(float)
+    y = 30 * x[:, 0] + x[:, 1] * x[:, 2] + draw.normal(size=400)
+    rows = spark.createDataFrame([(*map(float, r), float(t)) for r, t in zip(x, y, strict=True)], "a double, b double, c double, y double").repartition(3)
+    means = {c: 0.0 for c in "abc"}
+    settings = [(6, 0.1, 3), (4, 0.3, 5)]
+    fitted = trees.fit_trees(rows, ["y"], [means], [trees.Fit(0, *s) for s in settings])
+    data = VectorAssembler(inputCols=["a", "b", "c"], outputCol="inputs").transform(rows)
+    for model, (n, rate, depth) in zip(fitted, settings, strict=True):
+        other = GBTRegressor(featuresCol="inputs", labelCol="y", predictionCol="expected", maxIter=n, stepSize=rate, maxDepth=depth, seed=1).fit(data)
+        found = model.transform(other.transform(data)).select("prediction", "expected").collect()
+        np.testing.assert_allclose([r.prediction for r in found], [r.expected for r in found], rtol=1e-9)
+
+
+def test_all_fits_grow_in_one_job_per_level(spark, rows):
+    """Jobs grow with the depth and number of trees, not with the number of fits."""
+    train = rows.where("split = 'train'")
+    jobs = []
+    for fits in ([trees.Fit(0, 5, 0.1, 2)], [trees.Fit(0, 5, 0.1, 2)] * 6):
+        spark.sparkContext.setJobGroup(f"fits-{len(fits)}", "")
+        trees.fit_trees(train, ["price_target_7d"], [{"arrival_mt": 1.0}], fits)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"fits-{len(fits)}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1]
