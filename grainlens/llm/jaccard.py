@@ -17,7 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from grainlens.llm.arrow import bucket_cuts, map_batches, map_groups, mix, octets, pack, pack_sorted, ragged, run_hashes, shuffle_partitions, slices, unpack, unpack_sorted, word_hashes, written
 from grainlens.llm.graph import components
@@ -28,7 +28,7 @@ PART_SHINGLES = 2_000_000
 HELD_BYTES = 1 << 20
 # Smallest hashes of a set that stand for it in a first comparison (up to SAMPLE shingles the sample is the set), the largest
 # share of them that similar sets are asked to have in common, and the probability that such sets have fewer.
-SAMPLE, CLOSE, MISSED = 64, 0.5, 1e-12
+SAMPLE, CLOSE, MISSED = 108, 0.5, 1e-12
 # Expected cost, in index entries, of a key made of a segment with 0, 1, 2, ... shingles: unrelated sets share those.
 LIGHT_COST = (2000.0, 60.0, 4.0)
 
@@ -54,7 +54,7 @@ def similar_documents(docs: DataFrame, width: int = 5, similarity: tuple[int, in
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     buckets = 2 * shuffle_partitions(docs.sparkSession)
     keys = map_batches(docs, lambda batches: _signatures(batches, width, similarity, buckets), _RESULT)
-    found = written(map_groups(keys.groupBy("bucket"), _candidates, "doc_id long, size long, print long, sample binary, a long, b long"), "signatures", release=True)
+    found = written(map_groups(keys.groupBy("bucket"), _candidates, "doc_id long, size long, print long, sample binary, a long, b long"), "signatures")
 
     sets = found.where("size is not null").select("doc_id", "size", "print", "sample")
     first = sets.where("size > 0 and doc_id is not null").groupBy("print").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
@@ -246,12 +246,46 @@ def _candidates(table: pa.Table) -> pa.Table:
 
 
 def _refined(families: DataFrame, sets: DataFrame, similarity: tuple[int, int]) -> DataFrame:
-    """Split families, whose members may share only a passage, by the samples of their sets."""
+    """Split families, whose members may share only a passage, by the samples of their sets.
+
+    Few members of a large family share rare elements too, so only those are compared with each other.
+    """
     samples = sets.where("sample is not null").select(F.col("doc_id").alias("id"), "sample")
-    dealt = _dealt(families.join(samples, "id").withColumn("weight", F.lit(SAMPLE)), ["id", "sample"])
+    nearer = _with_roots(components(_sharing_rare_elements(families.select("id").join(samples, "id"), similarity)))
+    dealt = _dealt(nearer.join(samples, "id").withColumn("weight", F.lit(SAMPLE)), ["id", "sample"])
     return map_groups(dealt.groupBy("component", "low", "high"), lambda table: _close(table, similarity), "a long, b long")
 
 
+def _sharing_rare_elements(members: DataFrame, similarity: tuple[int, int]) -> DataFrame:
+    """Pairs ``(a, b)`` that tie all members whose samples may be close, from ``members(id, sample)``.
+
+    Close samples share ``least`` elements or more. The rarest of those has ``least - 1`` others after it in both
+    samples, in order of frequency, so the samples meet before their last ``least - 1`` elements. Elements of one member
+    only come first and tie nothing: a sample with fewer than ``least`` others is close to none.
+    """
+    elements = map_batches(members.select("id", "sample"), lambda batches: _elements(batches, similarity), "id long, least int, element int")
+    same = Window.partitionBy("element")
+    common = elements.withColumn("n", F.count("*").over(same)).where("n > 1")
+    ranked = common.groupBy("id").agg(F.min("least").alias("least"), F.array_sort(F.collect_set(F.struct("n", "element"))).alias("known"))
+    rare = ranked.where("size(known) >= least").select("id", F.explode(F.slice("known", 1, F.size("known") - F.col("least") + 1)).alias("known"))
+    return rare.select("id", "known.element").select(F.min("id").over(same).alias("a"), F.col("id").alias("b")).where("a <> b").distinct()
+
+
+def _elements(batches: Iterator[pa.RecordBatch], similarity: tuple[int, int]) -> Iterator[pa.RecordBatch]:
+    """Each element of each sample, and how many of them a close sample has at least."""
+    for batch in batches:
+        samples = [np.frombuffer(x, np.int32) for x in batch.column("sample").to_pylist()]
+        sizes = np.array([len(x) for x in samples], np.int64)
+        if len(samples):
+            least = np.repeat(_least_close(sizes, similarity).astype(np.int32), sizes)
+            yield pa.RecordBatch.from_pydict({"id": np.repeat(batch.column("id").to_numpy(), sizes), "least": least, "element": np.concatenate(samples)})
+
+
+def _least_close(sizes: np.ndarray, similarity: tuple[int, int]) -> np.ndarray:
+    """Elements that a sample shares with any close one: a share of its own size, as the similar set may be smaller."""
+    return np.ceil(close_share(similarity) * similarity[0] / similarity[1] * sizes - 1e-9)
+
+
 def _verified(docs: DataFrame, families: DataFrame, sets: DataFrame, width: int, similarity: tuple[int, int]) -> DataFrame:
     """Links ``(a, b)`` between documents of one family that join all its classes."""
     weights = sets.groupBy(F.col("doc_id").alias("id")).agg(F.sum("size").alias("weight"))
@@ -270,9 +304,8 @@ def _dealt(members: DataFrame, columns: list[str]) -> DataFrame:
 
 def _close(table: pa.Table, similarity: tuple[int, int]) -> pa.Table:
     close = close_share(similarity)
-    share = close * similarity[0] / similarity[1]  # of a set's own sample, as the similar set may be smaller
     sets = [np.frombuffer(x, np.uint32) for x in table["sample"].to_pylist()]
-    return _forest(table["id"], sets, lambda n: np.ceil(share * n - 1e-9), lambda shared, a, b: shared >= close * np.minimum(a, b))
+    return _forest(table["id"], sets, lambda n: _least_close(n, similarity), lambda shared, a, b: shared >= close * np.minimum(a, b))
 
 
 def _links(table: pa.Table, width: int, similarity: tuple[int, int]) -> pa.Table:

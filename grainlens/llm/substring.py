@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 
-from grainlens.llm.arrow import bucket_cuts, octets, pack_sorted, run_hashes, shuffle_partitions, unpack_sorted, word_hashes
+from grainlens.llm.arrow import bucket_cuts, octets, pack_sorted, run_hashes, shuffle_partitions, unpack_sorted, word_hashes, written
 from grainlens.session import ship_package
 
 # Text bytes of one reference block; a task holds one block at a time.
@@ -38,7 +38,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, block_bytes: int = BLOCK_B
     compared by 64-bit hashes.
 
     Only hashes travel: each block sends every distinct window once, so a passage
-    in a third of all documents costs at most one entry per block.
+    in a third of all documents costs at most one entry per block. The index is done,
+    and its files are gone, before texts are cut.
     """
     ship_package(docs.sparkSession)
     rest = [F.struct(*others).alias("rest")] if others else []
@@ -63,6 +64,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, block_bytes: int = BLOCK_B
         return pa.table({"bucket": pa.array(kept, pa.int32()), "block": pa.array(np.full(len(kept), table["block"][0].as_py()), pa.int32()), "windows": pa.array([pack_sorted(distinct[at[i] : at[i + 1]]) for i in kept], pa.binary())})
 
     known = blocks.groupBy("block").applyInArrow(index, "bucket int, block int, windows binary").groupBy("bucket").applyInArrow(_earlier, "block int, bucket int, n int, seen binary")
+    known = written(known, "earlier-windows")
 
     def cut(table: pa.Table, seen: pa.Table) -> pa.Table:
         return _cut(table, seen, window)

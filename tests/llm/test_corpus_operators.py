@@ -5,12 +5,15 @@ from __future__ import annotations
 import base64
 import os
 import random
+import time
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from grainlens.llm import bpe, decontaminate, jaccard, language, quality, queries, substring, token_counts, token_files, topk, url_rules
+from grainlens.llm.arrow import written
 
 TEXTS = "doc_id long, text string, lang string, rank int, block int, content string, ids string"
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -59,6 +62,26 @@ def test_repeats_keep_the_white_space_of_the_rest(spark):
     assert found == {1: "a b c d", 2: "x\n y  z", None: None, 3: "p\tq"}
 
 
+def test_written_results_leave_no_shuffle_files(spark):
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    files = lambda: {f.name for folder in folders for f in Path(folder).rglob("shuffle_*.data")}
+    before = files()
+    found = written(spark.range(1000).groupBy((F.col("id") % 7).alias("key")).count(), "counts")
+    for _ in range(100):  # files are deleted in the background
+        if not files() - before:
+            break
+        time.sleep(0.1)
+    assert not files() - before and found.count() == 7
+
+
+def test_repeats_are_looked_up_before_texts_are_cut(spark, capsys):
+    """Files of the index and of the cut texts are never needed at the same time."""
+    found = substring.remove_repeats(rows(spark, sentences(1)), window=5, block_bytes=500)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FlatMapCoGroupsInArrow") == 1 and "FlatMapGroupsInArrow" not in plan
+
+
 @pytest.mark.parametrize(("width", "similarity"), [(3, (90, 100)), (2, (80, 100)), (1, (80, 100))])
 def test_classes_match_all_pairs(spark, width, similarity):
     draw, texts = random.Random(width), sentences(2)
@@ -92,6 +115,20 @@ def test_long_texts_link_with_those_that_hold_them(spark):
     assert 0 < jaccard.close_share((50, 100)) < 0.25
 
 
+def test_only_members_with_rare_elements_in_common_are_compared(spark, monkeypatch):
+    """Made-up texts that all share a passage are one family; only the near copies among them are worth a comparison."""
+    passage = [f"shared{k}" for k in range(60)]
+    texts = [(i, " ".join([*passage, *(f"own{i}x{k}" for k in range(240))])) for i in range(30)]
+    texts += [(100 + i, f"{texts[i][1]} end") for i in range(3)] + [(200, " ".join(f"far{k}" for k in range(300)))]
+    docs, compared, dealt = rows(spark, texts), [], jaccard._dealt
+    monkeypatch.setattr(jaccard, "_dealt", lambda members, columns: compared.append({r.id for r in members.select("id").collect()}) or dealt(members, columns))
+    sets = spark.createDataFrame([(i, bytearray(jaccard._sample(jaccard.shingle_sets([t.encode()], 1)[0]))) for i, t in texts], "doc_id long, sample binary")
+    families = docs.select(F.col("doc_id").alias("id"), F.lit(0).cast("long").alias("component"))
+    found = {(min(r), max(r)) for r in jaccard._refined(families, sets, (80, 100)).collect()}
+    assert found == {(i, 100 + i) for i in range(3)}
+    assert compared == [{0, 1, 2, 100, 101, 102}]
+
+
 def test_segments_lose_no_similar_pair():
     draw = np.random.default_rng(3)
     for similarity in ((90, 100), (80, 100)):
