@@ -62,9 +62,10 @@ def similar_documents(docs: DataFrame, width: int = 5, similarity: tuple[int, in
     pairs = found.where("a is not null").select("a", "b").distinct()
     for side in ("a", "b"):
         pairs = pairs.join(copies.select(F.col("doc_id").alias(side), "first"), side, "left").withColumn(side, F.coalesce("first", side)).drop("first")
-    families = _with_roots(components(pairs))
     if close_share(similarity):
-        families = _with_roots(components(_refined(families, sets, similarity)))
+        met = pairs.where("a <> b").select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        pairs = _refined(met, sets, similarity)
+    families = _with_roots(components(pairs))
     links = _verified(docs, families, sets, width, similarity)
     classes = components(links.unionByName(copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))))
     return sets.join(classes, sets.doc_id == classes.id, "left").select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
@@ -245,13 +246,13 @@ def _candidates(table: pa.Table) -> pa.Table:
     return pa.concat_tables([docs.select(schema.names), pa.Table.from_batches([_batch(schema, len(a), pairs)])])
 
 
-def _refined(families: DataFrame, sets: DataFrame, similarity: tuple[int, int]) -> DataFrame:
-    """Split families, whose members may share only a passage, by the samples of their sets.
+def _refined(members: DataFrame, sets: DataFrame, similarity: tuple[int, int]) -> DataFrame:
+    """Pairs ``(a, b)`` that tie the documents ``members(id)`` whose samples are close: the others may share only a passage.
 
-    Few members of a large family share rare elements too, so only those are compared with each other.
+    Few documents with a passage in common share rare elements too, so only those are compared with each other.
     """
     samples = sets.where("sample is not null").select(F.col("doc_id").alias("id"), "sample")
-    nearer = _with_roots(components(_sharing_rare_elements(families.select("id").join(samples, "id"), similarity)))
+    nearer = _with_roots(components(_sharing_rare_elements(members.select("id").join(samples, "id"), similarity)))
     dealt = _dealt(nearer.join(samples, "id").withColumn("weight", F.lit(SAMPLE)), ["id", "sample"])
     return map_groups(dealt.groupBy("component", "low", "high"), lambda table: _close(table, similarity), "a long, b long")
 
@@ -315,12 +316,12 @@ def _links(table: pa.Table, width: int, similarity: tuple[int, int]) -> pa.Table
 
 
 def _forest(ids: pa.ChunkedArray, sets: list[np.ndarray], least: Callable, enough: Callable) -> pa.Table:
-    """Pairs of similar sets that join all classes of similar sets, one for each union of two classes.
+    """Pairs that tie each set to the smallest id of its class of similar sets, as classes of few steps join fastest later.
 
     ``least(size)`` elements at least are shared with any similar set, so two similar
     sets meet among the rarest ``size - least + 1`` elements of each. Sets that are in one class already are not compared again.
     """
-    ids, sizes, links = ids.to_numpy(), np.array([len(s) for s in sets]), []
+    ids, sizes = ids.to_numpy(), np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
     _, element, common = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     met_again = common[element] > 1  # the others, often most, only count as the rarest elements of their set
@@ -346,8 +347,10 @@ def _forest(ids: pa.ChunkedArray, sets: list[np.ndarray], least: Callable, enoug
         for j in met[enough(shared, sizes[i], sizes[met])].tolist():
             if label[i] != label[j]:
                 label[label == label[i]] = label[j]
-                links.append((int(ids[i]), int(ids[j])))
-    return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})
+    smallest = np.full(len(sets), np.iinfo(np.int64).max)
+    np.minimum.at(smallest, label, ids)
+    tied = smallest[label] != ids
+    return pa.table({"a": pa.array(smallest[label][tied], pa.int64()), "b": pa.array(ids[tied], pa.int64())})
 
 
 def _postings(element: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:

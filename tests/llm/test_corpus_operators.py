@@ -129,6 +129,17 @@ def test_only_members_with_rare_elements_in_common_are_compared(spark, monkeypat
     assert compared == [{0, 1, 2, 100, 101, 102}]
 
 
+def test_classes_are_joined_in_few_passes(spark, monkeypatch):
+    """Each search for components shuffles all links several times, so there are no more than needed, over links of one step."""
+    texts = [(i, " ".join(f"w{k}" for k in range(i, i + 100))) for i in range(9, 0, -1)]
+    searched, find = [], jaccard.components
+    monkeypatch.setattr(jaccard, "components", lambda links: searched.append({(r.a, r.b) for r in links.collect()}) or find(links))
+    found = jaccard.similar_documents(rows(spark, texts), 1, (90, 100)).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict.fromkeys(range(1, 10), 1)
+    assert len(searched) == 3
+    assert searched[-1] == {(1, i) for i in range(2, 10)}
+
+
 def test_segments_lose_no_similar_pair():
     draw = np.random.default_rng(3)
     for similarity in ((90, 100), (80, 100)):
