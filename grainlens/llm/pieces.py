@@ -9,8 +9,8 @@ import numpy as np
 
 from grainlens.llm.arrow import ragged
 
-# Pieces that a Python worker remembers, about 80 MB; beyond it the table starts anew. Most pieces of a text are common or new, so more gain little.
-MOST_PIECES = 300_000
+# Pieces that a Python worker remembers, about 190 MB; beyond it the table starts anew, and words that are met again are encoded again.
+MOST_PIECES = 700_000
 
 # A space between two characters that aren't white space: byte-level BPE starts a new match at each.
 _BREAK = re.compile(r"(?<=\S) (?=\S)")
@@ -28,13 +28,14 @@ class _Places(dict):
         self.count = 0
 
     def __missing__(self, piece: str) -> int:
-        if not piece or piece[0].isspace() and piece[-1] != " " or piece[-1].isspace() and piece[-1] != " ":
+        first = piece[-1:] == " "
+        if not first and (not piece or piece.strip() != piece):
             self[piece] = -1
             return -1
-        self[piece] = self.count
-        self.new.append(piece[:-1] if piece[-1] == " " else " " + piece)
-        self.count += 1
-        return self.count - 1
+        self[piece] = number = self.count
+        self.new.append(piece[:-1] if first else " " + piece)
+        self.count = number + 1
+        return number
 
 
 class PieceTable:
